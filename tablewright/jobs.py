@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.plans import call_analytics as ca
+from tablewright.plans import call_versions
 from tablewright.plans import service_calls as sc
-from tablewright.session import use_wall_clock_utc
+from tablewright.session import run_dir, use_wall_clock_utc
 from tablewright.sources.tables import load_table
 
 
@@ -93,3 +95,178 @@ def calls_preview(spark, data_dir):
 def fire_calls_clean(spark, data_dir):
     """The cleaned frame: frame names, parsed dates and times, every row kept."""
     return _calls(spark, data_dir)
+
+
+# ---- versions -------------------------------------------------------------------------
+
+def _latest(spark, data_dir):
+    return call_versions.latest_versions(_calls_raw(spark, data_dir))
+
+
+def _latest_clean(spark, data_dir):
+    return sc.clean_calls(_latest(spark, data_dir))
+
+
+def fire_calls_latest_versions(spark, data_dir):
+    """The newest version of every unit response."""
+    return _latest(spark, data_dir)
+
+
+def fire_calls_dedup(spark, data_dir):
+    """The feed without exact repeated rows."""
+    return call_versions.dedup(_calls_raw(spark, data_dir))
+
+
+def version_changes(spark, data_dir):
+    """Columns changed between consecutive versions of each unit response."""
+    return call_versions.version_changes(_calls_raw(spark, data_dir))
+
+
+def fire_calls_incremental_merge(spark, data_dir):
+    """Daily loads merged oldest first into a restartable current-state table.
+
+    A backfill over the whole feed groups a year of daily loads into each commit.
+    """
+    raw = _calls_raw(spark, data_dir)
+    return call_versions.merge_loads(spark, raw, run_dir(spark, "fire_calls_incremental_merge"),
+                                     loads_per_commit=366)
+
+
+# ---- audits and profiles ----------------------------------------------------------------
+
+def fire_calls_conversion_audit(spark, data_dir):
+    """NULL, parsed and failed counts of the ten converted date and time columns."""
+    return ca.conversion_audit(_calls_raw(spark, data_dir))
+
+
+def calls_validation_quarantine(spark, data_dir):
+    """Rows whose date or time text does not parse, with the bad columns.
+
+    The bad rows are written to a quarantine table and read back; the good rows go on to
+    cleaning (``quarantine_and_clean`` returns both).
+    """
+    bad, _ = quarantine_and_clean(spark, data_dir)
+    return bad
+
+
+def quarantine_and_clean(spark, data_dir):
+    good, bad = ca.split_valid(_calls_raw(spark, data_dir))
+    path = run_dir(spark, "calls_quarantine")
+    bad.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), sc.clean_calls(good)
+
+
+def calls_column_profile(spark, data_dir):
+    """Rows, NULLs, distinct values and text lengths of every raw column."""
+    return ca.column_profile_of_calls(_calls_raw(spark, data_dir))
+
+
+def late_arrivals_by_load(spark, data_dir):
+    """Per load date, rows that arrived more than a week after reception."""
+    return ca.late_arrivals_by_load(_calls_raw(spark, data_dir))
+
+
+# ---- calendar patterns ------------------------------------------------------------------
+
+def calls_by_hour_and_weekday(spark, data_dir):
+    """Distinct calls by weekday and hour of reception."""
+    return ca.calls_by_hour_and_weekday(_calls(spark, data_dir))
+
+
+def monthly_calls_by_group(spark, data_dir):
+    """Distinct calls per month and call type group."""
+    return ca.monthly_calls_by_group(_calls(spark, data_dir))
+
+
+def daily_call_counts_filled(spark, data_dir):
+    """Distinct calls on every day of the span, zero-filled."""
+    return ca.daily_call_counts_filled(_calls(spark, data_dir))
+
+
+def rolling_7day_calls_by_battalion(spark, data_dir):
+    """Daily distinct calls per battalion with a trailing 7-day total."""
+    return ca.rolling_7day_calls_by_battalion(_calls(spark, data_dir))
+
+
+def neighbourhood_yearly_rank(spark, data_dir):
+    """Calls per neighbourhood and year, ranked within the year."""
+    return ca.neighbourhood_yearly_rank(_calls(spark, data_dir))
+
+
+def top_addresses(spark, data_dir):
+    """The 20 addresses with the most distinct calls."""
+    return ca.top_addresses(_calls_raw(spark, data_dir))
+
+
+# ---- approximate summaries ----------------------------------------------------------------
+
+def approx_distinct_incidents_by_neighbourhood(spark, data_dir):
+    """Estimated distinct incidents per neighbourhood."""
+    return ca.approx_distinct_incidents_by_neighbourhood(_calls_raw(spark, data_dir))
+
+
+def approx_frequent_addresses(spark, data_dir):
+    """Addresses with at least 1% of rows, from one bounded-memory pass."""
+    return ca.approx_frequent_addresses(_calls_raw(spark, data_dir))
+
+
+def dispatch_delay_percentiles_approx(spark, data_dir):
+    """Approximate delay percentiles per battalion."""
+    return ca.dispatch_delay_percentiles_approx(_latest_clean(spark, data_dir))
+
+
+def dispatch_delay_median_by_battalion(spark, data_dir):
+    """Exact median delay per battalion and year."""
+    return ca.dispatch_delay_median_by_battalion(_latest_clean(spark, data_dir))
+
+
+def dispatch_delay_outliers(spark, data_dir):
+    """Responses more than three standard deviations slower than their call type."""
+    return ca.dispatch_delay_outliers(_latest_clean(spark, data_dir))
+
+
+# ---- stages, transports and units ----------------------------------------------------------
+
+def response_stage_durations(spark, data_dir):
+    """Mean minutes of each response stage per call type."""
+    return ca.response_stage_durations(_latest_clean(spark, data_dir))
+
+
+def transport_rate_by_call_type(spark, data_dir):
+    """Share of responses with a patient transport, per call type."""
+    return ca.transport_rate_by_call_type(_latest_clean(spark, data_dir))
+
+
+def hospital_turnaround_by_neighbourhood(spark, data_dir):
+    """Minutes from transport to hospital arrival, per neighbourhood."""
+    return ca.hospital_turnaround_by_neighbourhood(_latest_clean(spark, data_dir))
+
+
+def first_unit_on_scene(spark, data_dir):
+    """First unit on scene per call and minutes from reception."""
+    return ca.first_unit_on_scene(_latest_clean(spark, data_dir))
+
+
+def priority_change_counts(spark, data_dir):
+    """Responses per pair of original and final priority."""
+    return ca.priority_change_counts(_latest(spark, data_dir))
+
+
+def units_per_incident(spark, data_dir):
+    """Calls, units and first reception per incident."""
+    return ca.units_per_incident(_latest_clean(spark, data_dir))
+
+
+def unit_monthly_workload(spark, data_dir):
+    """Responses and busy minutes per unit and month."""
+    return ca.unit_monthly_workload(_latest_clean(spark, data_dir))
+
+
+def unit_concurrency_peak(spark, data_dir):
+    """Peak of distinct busy units per battalion and day."""
+    return ca.unit_concurrency_peak(_latest_clean(spark, data_dir))
+
+
+def related_call_groups(spark, data_dir):
+    """Connected groups of calls sharing an incident or a nearby reception at one address."""
+    return ca.related_call_groups(_calls_raw(spark, data_dir))

@@ -1,0 +1,65 @@
+"""Bounded-memory frequent-item summaries (Misra-Gries), merged across partitions.
+
+Each partition folds its Arrow batches into a summary of at most ``k`` counters: a batch
+is counted exactly, added to the summary, and when more than ``k`` counters remain all
+are lowered by the (k+1)-th largest count and the non-positive ones dropped (the merge
+rule of mergeable summaries, Agarwal et al., PODS 2012). Summaries of all partitions are
+then added up by a distributed aggregation. Every count underestimates its item's true
+count by at most N / (k + 1), where N is the number of rows read.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _fold(summary: pd.Series, batch_counts: pd.Series, k: int) -> pd.Series:
+    merged = summary.add(batch_counts, fill_value=0)
+    if len(merged) > k:
+        cut = merged.nlargest(k + 1).iloc[-1]
+        merged = merged - cut
+        merged = merged[merged > 0]
+    return merged
+
+
+def _summaries(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            values = batch["item"].dropna()
+            if len(values):
+                summary = _fold(summary, values.value_counts(), k)
+        items = pd.DataFrame({"item": summary.index.astype(object),
+                              "approx": summary.values.astype("int64"),
+                              "rows": 0})
+        total = pd.DataFrame({"item": [None], "approx": [0], "rows": [rows]})
+        yield pd.concat([items, total], ignore_index=True)
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, min_share: float, error: float) -> DataFrame:
+    """Items holding at least ``min_share`` of all rows, with counts off by at most ``error * N``.
+
+    Every item with a share >= ``min_share`` is returned; none with a share below
+    ``min_share - error`` is. Returns ``item, approx_rows``.
+    """
+    k = int(1.0 / error)
+    schema = T.StructType([T.StructField("item", T.StringType()),
+                           T.StructField("approx", T.LongType()),
+                           T.StructField("rows", T.LongType())])
+    parts = df.select(F.col(column).cast("string").alias("item")).mapInPandas(_summaries(k), schema)
+    totals = parts.groupBy("item").agg(F.sum("approx").alias("approx"), F.sum("rows").alias("rows"))
+    n = totals.agg(F.sum("rows")).scalar()
+    # The summed counts are at most error * N too small, so keeping every item at or above
+    # (min_share - error) * N returns all items of share >= min_share and none below
+    # min_share - error.
+    return (totals.where(F.col("item").isNotNull())
+            .where(F.col("approx") >= (F.lit(min_share) - F.lit(error)) * n)
+            .select(F.col("item"), F.col("approx").alias("approx_rows")))
