@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans import call_analytics as ca
-from tablewright.plans import call_versions
+from tablewright.plans import call_ingest, call_storage, call_versions, diamonds, event_dates, export_lines, flights
 from tablewright.plans import service_calls as sc
-from tablewright.session import run_dir, use_wall_clock_utc
+from tablewright.session import run_dir, unique_name, use_wall_clock_utc
 from tablewright.sources.tables import load_table
 
 
@@ -270,3 +270,135 @@ def unit_concurrency_peak(spark, data_dir):
 def related_call_groups(spark, data_dir):
     """Connected groups of calls sharing an incident or a nearby reception at one address."""
     return ca.related_call_groups(_calls_raw(spark, data_dir))
+
+
+# ---- ingest, question run, partitioned write ----------------------------------------------
+
+def fire_calls_ingest(spark, data_dir):
+    """The raw feed loaded into a new typed Parquet table, read back."""
+    raw = _calls_raw(spark, data_dir)
+    database = unique_name("calls")
+    return call_ingest.ingest_calls(spark, raw, database, view=unique_name("fire_calls_raw"))
+
+
+def fire_calls_question_run(spark, data_dir):
+    """Ingest, clean, cache; save the eleven answers as tables; rows written per question."""
+    raw = _calls_raw(spark, data_dir)
+    return call_ingest.run_questions(spark, raw, unique_name("questions"))
+
+
+def calls_partitioned_write(spark, data_dir):
+    """The cleaned calls written partitioned by call year and month, read back."""
+    return call_storage.write_by_call_month(_calls(spark, data_dir), run_dir(spark, "calls_by_month"))
+
+
+# ---- export lines ---------------------------------------------------------------------------
+
+def _lines(spark, data_dir):
+    return load_table(spark, data_dir, "fire_call_lines")
+
+
+def fire_call_lines_parse(spark, data_dir):
+    """Typed rows of the good export lines; bad lines are written to a rejects table."""
+    good, bad = export_lines.parse_lines(_lines(spark, data_dir))
+    bad.write.mode("errorifexists").parquet(run_dir(spark, "fire_call_lines_rejects"))
+    return good
+
+
+def fire_call_lines_rejects(spark, data_dir):
+    """The malformed export lines with a reason."""
+    return export_lines.parse_lines(_lines(spark, data_dir))[1]
+
+
+def export_file_head(spark, data_dir):
+    """The first 10 lines of the first export file."""
+    return export_lines.file_head(_lines(spark, data_dir))
+
+
+# ---- diamonds --------------------------------------------------------------------------------
+
+def _diamonds(spark, data_dir):
+    return load_table(spark, data_dir, "diamonds")
+
+
+def diamond_price_by_color(spark, data_dir):
+    """Average price per colour value."""
+    return diamonds.price_by_color(_diamonds(spark, data_dir))
+
+
+def diamond_price_stats_by_cut_color(spark, data_dir):
+    """Price statistics per cut and normalised colour."""
+    return diamonds.price_stats_by_cut_color(_diamonds(spark, data_dir))
+
+
+def diamond_price_per_carat_by_clarity(spark, data_dir):
+    """Average price per carat per clarity grade."""
+    return diamonds.price_per_carat_by_clarity(_diamonds(spark, data_dir))
+
+
+def diamond_relisted_stones(spark, data_dir):
+    """Listings repeated under other ids with identical attributes."""
+    return diamonds.relisted_stones(_diamonds(spark, data_dir))
+
+
+def diamond_price_quantiles_approx(spark, data_dir):
+    """Approximate price quartiles per cut."""
+    return diamonds.price_quantiles_approx(_diamonds(spark, data_dir))
+
+
+# ---- flights -----------------------------------------------------------------------------------
+
+def _flights(spark, data_dir):
+    return load_table(spark, data_dir, "flights")
+
+
+def flight_dates(spark, data_dir):
+    """Route, distance and true flight date of every flight."""
+    return flights.flight_dates(_flights(spark, data_dir))
+
+
+def flight_dates_unpadded(spark, data_dir):
+    """Route, distance and the date read from unpadded parts."""
+    return flights.flight_dates_unpadded(_flights(spark, data_dir))
+
+
+def flight_route_counts(spark, data_dir):
+    """Flights, cancellations and usual distance per route."""
+    return flights.route_counts(_flights(spark, data_dir))
+
+
+def flights_per_day(spark, data_dir):
+    """Flights and cancellations per flight date."""
+    return flights.flights_per_day(_flights(spark, data_dir))
+
+
+def carrier_monthly_delays(spark, data_dir):
+    """Arrival delay and late share per carrier and month."""
+    return flights.carrier_monthly_delays(_flights(spark, data_dir))
+
+
+def cancellation_reasons_by_carrier(spark, data_dir):
+    """Cancellation rate and reasons per carrier."""
+    return flights.cancellation_reasons_by_carrier(_flights(spark, data_dir))
+
+
+def top_departure_airports(spark, data_dir):
+    """The ten busiest departure airports."""
+    return flights.top_departure_airports(_flights(spark, data_dir))
+
+
+def flights_partitioned_write(spark, data_dir):
+    """Flights with their true date written by year and month, read back."""
+    return flights.write_by_month(_flights(spark, data_dir), run_dir(spark, "flights_by_month"))
+
+
+# ---- event dates ----------------------------------------------------------------------------
+
+def event_date_conversion(spark, data_dir):
+    """Event dates converted in place with M/d/y."""
+    return event_dates.convert_event_dates(load_table(spark, data_dir, "event_dates"))
+
+
+def event_dates_rejects(spark, data_dir):
+    """Event rows whose date text does not convert."""
+    return event_dates.event_date_rejects(load_table(spark, data_dir, "event_dates"))

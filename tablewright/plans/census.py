@@ -1,0 +1,16 @@
+"""Census extracts loaded from headed CSV files with inferred column types."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.sources.csv import read_csv
+
+
+def load_census(spark: SparkSession, path: str) -> DataFrame:
+    """Read a census CSV extract: header names, types inferred from all rows.
+
+    Codes with letters stay text, whole numbers become integers (32-bit when every value
+    fits), decimals become doubles, and empty fields are NULL.
+    """
+    return read_csv(spark, path)
