@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans import call_analytics as ca
-from tablewright.plans import call_ingest, call_storage, call_versions, diamonds, event_dates, export_lines, flights
+from tablewright.plans import (call_ingest, call_storage, call_versions, diamonds, event_dates, export_lines, flights,
+                               models)
 from tablewright.plans import service_calls as sc
 from tablewright.session import run_dir, unique_name, use_wall_clock_utc
 from tablewright.sources.tables import load_table
@@ -402,3 +403,30 @@ def event_date_conversion(spark, data_dir):
 def event_dates_rejects(spark, data_dir):
     """Event rows whose date text does not convert."""
     return event_dates.event_date_rejects(load_table(spark, data_dir, "event_dates"))
+
+
+# ---- models and forecasts ------------------------------------------------------------------
+
+def diamond_price_model(spark, data_dir):
+    """Predicted prices of held-out listings."""
+    return models.diamond_price_model(_diamonds(spark, data_dir))
+
+
+def transport_likelihood_model(spark, data_dir):
+    """Transport probability of held-out unit responses."""
+    return models.transport_likelihood_model(_latest_clean(spark, data_dir))
+
+
+def flight_delay_model(spark, data_dir):
+    """Late-arrival probability of held-out flights."""
+    return models.flight_delay_model(_flights(spark, data_dir))
+
+
+def call_location_clusters(spark, data_dir):
+    """Eight geographic hot spots of the newest call versions."""
+    return models.call_location_clusters(_latest_clean(spark, data_dir))
+
+
+def call_volume_forecast(spark, data_dir):
+    """Four weeks of daily call forecasts per battalion."""
+    return models.call_volume_forecast(_calls(spark, data_dir))

@@ -39,6 +39,21 @@ def read_csv_sampled(spark: SparkSession, path: str, sampling_ratio: float) -> D
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write ``df`` as a headed CSV folder; NULL is an empty field. Returns ``path``."""
-    df.write.mode(mode).option("header", "true").csv(path)
+    """Write ``df`` as a headed CSV folder; NULL is an empty field. Returns ``path``.
+
+    Surrounding spaces of values are kept (Spark's writer trims them by default).
+    """
+    (df.write.mode(mode).option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
     return path
+
+
+def read_csv_agreeing(spark: SparkSession, path: str) -> DataFrame:
+    """Read with inferred types, checking that both read spellings infer the same schema."""
+    by_format = read_csv(spark, path)
+    by_keywords = read_csv_keywords(spark, path)
+    if by_format.schema != by_keywords.schema:
+        raise ValueError(f"read spellings disagree: {by_format.schema.simpleString()} vs "
+                         f"{by_keywords.schema.simpleString()}")
+    return by_format
