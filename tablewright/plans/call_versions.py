@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablewright.functions.temporal import parse_version_time
 from tablewright.operators.versions import consecutive_changes, exact_dedup, latest_per_key
@@ -105,9 +106,10 @@ def merge_loads(spark: SparkSession, raw: DataFrame, root: str, loads_per_commit
     run = uuid.uuid4().hex[:12]
     ledger_path, loads_path = f"{root}/ledger", f"{root}/loads-{run}"
     # Split the feed by load once per run: every commit then reads only its own folders.
-    raw.withColumn("_load", load_key(raw)).write.mode("errorifexists") \
-        .partitionBy("_load").parquet(loads_path)
-    loads = spark.read.schema(raw.schema.add("_load", "string")).parquet(loads_path)
+    raw.withColumn("load_key", load_key(raw)).write.mode("errorifexists") \
+        .partitionBy("load_key").parquet(loads_path)
+    loads = spark.read.schema(StructType(raw.schema.fields + [StructField("load_key", StringType())])) \
+        .parquet(loads_path)
     ledger = _read_ledger(spark, ledger_path)
     applied = set() if ledger is None else {r["load"] for r in ledger.select("load").collect()}
     version, state_path = 0, None
@@ -115,7 +117,7 @@ def merge_loads(spark: SparkSession, raw: DataFrame, root: str, loads_per_commit
         last = ledger.orderBy(F.desc("version")).first()
         version, state_path = last["version"], last["state_path"]
     # One short key per load (per day of feed): a list bounded by the calendar.
-    keys = [r["_load"] for r in loads.select("_load").distinct().collect()]
+    keys = [r["load_key"] for r in loads.select("load_key").distinct().collect()]
     pending = sorted(k for k in keys if k not in applied and k != "unparsed")
     pending += [k for k in keys if k == "unparsed" and k not in applied]
     commits = 0
@@ -123,7 +125,7 @@ def merge_loads(spark: SparkSession, raw: DataFrame, root: str, loads_per_commit
         if max_commits is not None and commits >= max_commits:
             break
         group = pending[i:i + loads_per_commit]
-        batch = loads.where(F.col("_load").isin(group)).drop("_load")
+        batch = loads.where(F.col("load_key").isin(group)).drop("load_key")
         current = _read_state(spark, state_path, raw)
         merged = latest_versions(current.unionByName(batch))
         version += 1
