@@ -10,6 +10,8 @@ with the same checkpoint, it resumes where it stopped without losing or repeatin
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,7 @@ from tablewright.streaming.ledger import BatchLedger
 def read_feed(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
     """The raw feed as a stream of micro-batches of at most ``max_files`` files each."""
     return (spark.readStream.schema(cc.raw_schema()).option("maxFilesPerTrigger", max_files)
-            .parquet(source).select(*cc.TABLE_NAMES))
+            .option("recursiveFileLookup", "true").parquet(source).select(*cc.TABLE_NAMES))
 
 
 def _batches_with_input(query) -> int:
@@ -52,7 +54,9 @@ def _run(writer, checkpoint: str, available_now: bool = True, stop_after_batches
         if stop_after_batches is None:
             query.processAllAvailable()
         else:
-            while query.isActive and _batches_with_input(query) < stop_after_batches:
+            deadline = time.monotonic() + 300
+            while (query.isActive and _batches_with_input(query) < stop_after_batches
+                   and time.monotonic() < deadline):
                 query.awaitTermination(0.2)
     finally:
         query.stop()
@@ -220,7 +224,7 @@ def export_lines_ingest(spark: SparkSession, source: str, root: str, max_files:
     """
     ledger = BatchLedger(spark, f"{root}/sink")
     files = (spark.readStream.format("text").option("wholetext", "true")
-             .option("maxFilesPerTrigger", max_files).load(source))
+             .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", max_files).load(source))
     name = F.regexp_extract(F.col("_metadata.file_path"), r"file_name=([^/]+)/", 1)
     lines = (files.select(name.alias("file_name"), F.posexplode(F.split("value", "\n")).alias("pos", "line"))
              .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line"))
