@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 # The whole line is a comma-separated sequence of well-formed fields.
 WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*$"
-# A comma followed by an even number of quotes up to the end lies outside any quotes.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field and the comma after it; the line gets a closing comma so every field has one.
+_FIELD_AND_COMMA = rf"({_FIELD}),"
 
 
 def without_trailing_cr(line: Column) -> Column:
@@ -23,8 +23,8 @@ def without_trailing_cr(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of the raw (still quoted) fields of a well-quoted line."""
-    return F.split(line, _SEPARATOR, -1)
+    """Array of the raw (still quoted) fields of a well-quoted line, in one linear scan."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
 
 def unquote(field: Column) -> Column:

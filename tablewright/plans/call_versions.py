@@ -105,10 +105,13 @@ def merge_loads(spark: SparkSession, raw: DataFrame, root: str, loads_per_commit
     """
     run = uuid.uuid4().hex[:12]
     ledger_path, loads_path = f"{root}/ledger", f"{root}/loads-{run}"
-    # Split the feed by load once per run: every commit then reads only its own folders.
-    raw.withColumn("load_key", load_key(raw)).write.mode("errorifexists") \
-        .partitionBy("load_key").parquet(loads_path)
-    loads = spark.read.schema(StructType(raw.schema.fields + [StructField("load_key", StringType())])) \
+    # Split the feed by month of load once per run: a commit then reads only the month
+    # folders its loads fall in (partition pruning), and folders stay few and large.
+    key = load_key(raw)
+    (raw.withColumn("load_key", key).withColumn("load_month", F.substring(key, 1, 7))
+     .write.mode("errorifexists").partitionBy("load_month").parquet(loads_path))
+    loads = spark.read.schema(StructType(raw.schema.fields + [StructField("load_key", StringType()),
+                                                              StructField("load_month", StringType())])) \
         .parquet(loads_path)
     ledger = _read_ledger(spark, ledger_path)
     applied = set() if ledger is None else {r["load"] for r in ledger.select("load").collect()}
@@ -125,7 +128,9 @@ def merge_loads(spark: SparkSession, raw: DataFrame, root: str, loads_per_commit
         if max_commits is not None and commits >= max_commits:
             break
         group = pending[i:i + loads_per_commit]
-        batch = loads.where(F.col("load_key").isin(group)).drop("load_key")
+        months = sorted({k[:7] for k in group})
+        batch = (loads.where(F.col("load_month").isin(months) & F.col("load_key").isin(group))
+                 .drop("load_key", "load_month"))
         current = _read_state(spark, state_path, raw)
         merged = latest_versions(current.unionByName(batch))
         version += 1
