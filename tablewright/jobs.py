@@ -430,3 +430,8 @@ def call_location_clusters(spark, data_dir):
 def call_volume_forecast(spark, data_dir):
     """Four weeks of daily call forecasts per battalion."""
     return models.call_volume_forecast(_calls(spark, data_dir))
+
+
+def view_call_type_counts(spark, data_dir):
+    """Call type counts in SQL over a global view of the raw export rows (NULL type kept, count 0)."""
+    return sc.view_call_type_counts(spark, _calls_raw(spark, data_dir), unique_name("fd_service_calls"))

@@ -270,3 +270,23 @@ CALLS_PREVIEW_SQL = """
 SELECT call_number, row_id, call_type, received_dttm, data_as_of FROM fire_calls
 ORDER BY row_id, data_as_of LIMIT 20
 """
+
+
+def view_call_type_counts(spark, raw: DataFrame, view: str) -> DataFrame:
+    """``Call Type, Call Type Count`` answered in SQL over a global view of the export rows.
+
+    The raw rows are published under their export header names as ``global_temp.<view>``
+    (readable from any session of the application), then counted with SQL. Counting the
+    column itself gives the NULL call type a group with count 0. Most frequent first.
+    """
+    from tablewright.sources.catalog import publish_global_view
+    headed = raw.select(*[F.col(c).alias(cc.HEADER_OF[c]) for c in cc.TABLE_NAMES])
+    name = publish_global_view(headed, view)
+    return spark.sql(f"""
+        SELECT `Call Type`, COUNT(`Call Type`) AS `Call Type Count`
+        FROM {name} GROUP BY `Call Type` ORDER BY 2 DESC, 1""")
+
+
+VIEW_CALL_TYPE_COUNTS_SQL = """
+SELECT call_type AS "Call Type", COUNT(call_type)::BIGINT AS "Call Type Count" FROM fire_calls GROUP BY 1
+"""
