@@ -1,0 +1,20 @@
+"""Frames built from local rows, for small reference inputs and tests."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def frame_from_rows(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
+    """A frame from tuples with inferred types, renamed by position (a wrong count raises)."""
+    return spark.createDataFrame(list(rows)).toDF(*names)
+
+
+def frame_with_schema(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str,
+                      partitions: int | None = None) -> DataFrame:
+    """A frame from rows and a declared schema, spread over ``partitions`` partitions."""
+    df = spark.createDataFrame(list(rows), schema)
+    return df.repartition(partitions) if partitions else df

@@ -241,3 +241,29 @@ def export_lines_ingest(spark: SparkSession, source: str, root: str, max_files:
     bad_schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_number", T.LongType()),
                                T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())])
     return ledger.read_all("good", good_schema), ledger.read_all("bad", bad_schema)
+
+
+# Statements of the final results in DuckDB SQL over the raw ``fire_calls`` table: each
+# streaming job, once the whole table has streamed in, equals its batch counterpart.
+def _final_sql():
+    from tablewright.plans.call_versions import FIRE_CALLS_DEDUP_SQL, FIRE_CALLS_LATEST_VERSIONS_SQL
+    from tablewright.plans.oracle_text import epoch_sql, time_sql, version_time_sql
+    delay = f"{epoch_sql(time_sql('dispatch_dttm'))} - {epoch_sql(time_sql('received_dttm'))}"
+    return {
+        "latest": FIRE_CALLS_LATEST_VERSIONS_SQL,
+        "dedup": FIRE_CALLS_DEDUP_SQL,
+        "counts": f"WITH latest AS ({FIRE_CALLS_LATEST_VERSIONS_SQL}) "
+                  "SELECT call_type, COUNT(*)::BIGINT AS responses FROM latest GROUP BY 1",
+        "alerts": f"SELECT DISTINCT row_id, data_as_of, call_number, ({delay})::BIGINT AS delay_seconds "
+                  f"FROM fire_calls WHERE {delay} > 900",
+        "totals": f"WITH t AS (SELECT CAST({version_time_sql('data_loaded_at')} AS DATE) AS load_date, call_number "
+                  "FROM fire_calls) SELECT load_date, COUNT(*)::BIGINT AS rows, "
+                  "COUNT(DISTINCT call_number)::BIGINT AS calls FROM t WHERE load_date IS NOT NULL GROUP BY 1",
+    }
+
+
+STREAM_LATEST_STATE_SQL = _final_sql()["latest"]
+STREAM_DEDUP_VERSIONS_SQL = _final_sql()["dedup"]
+STREAM_CALL_TYPE_COUNTS_SQL = _final_sql()["counts"]
+STREAM_LONG_DISPATCH_ALERTS_SQL = _final_sql()["alerts"]
+STREAM_LOAD_TOTALS_SQL = _final_sql()["totals"]

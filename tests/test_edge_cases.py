@@ -193,3 +193,14 @@ def test_export_line_rules(spark):
     assert set(reasons) == {6, 7, 8, 9}
     assert reasons[8] == "unbalanced quotes" and reasons[7].startswith("wrong field count")
     assert "als_unit" in reasons[6] and "call_number" in reasons[9]
+
+
+def test_frames_from_local_rows(spark):
+    from tablewright.sources.rows import frame_from_rows, frame_with_schema
+    people = frame_from_rows(spark, [("Alice", 20), ("Brian", 21), ("Celia", 22)], ["Name", "Age"])
+    assert people.dtypes == [("Name", "string"), ("Age", "bigint")]
+    with pytest.raises(Exception):
+        frame_from_rows(spark, [("Alice", 20)], ["Name"])
+    events = frame_with_schema(spark, [("101", "04/05/2020"), ("102", "4/5/2020")],
+                               "id string, event_date string", partitions=2)
+    assert events.rdd.getNumPartitions() == 2 and events.count() == 2
