@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple.
 
-    Planned as a hash aggregation with ``max_by`` over a struct of the row, so map-side
-    partial aggregation collapses a key's versions before the shuffle, and a key that
-    holds many rows never has to be sorted or held in one window partition.
+    ``order`` must rank the distinct versions of a key totally (rows that tie on it are
+    identical copies). Each column is its own ``max_by`` over the same ordering, so the
+    columns come from one version, partial aggregation collapses a key's versions
+    before the shuffle, a busy key is never held in one window partition, and Catalyst
+    drops every column a later step does not read from the shuffle.
     """
-    cols = df.columns
     ordering = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
-    best = (df.groupBy(key)
-            .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), ordering).alias("_row")))
-    return best.select(*[F.col("_row").getField(c).alias(c) for c in cols])
+    staged = df.withColumn("_order", ordering)
+    picks = [F.max_by(F.col(f"`{c}`"), F.col("_order")).alias(c) for c in df.columns if c != key]
+    best = staged.groupBy(key).agg(*picks)
+    return best.select(*df.columns)
 
 
 def exact_dedup(df: DataFrame) -> DataFrame:

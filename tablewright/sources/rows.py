@@ -1,4 +1,4 @@
-"""Frames built from local rows, for small reference inputs and tests."""
+"""Frames built from a handful of local rows, such as lookup lists and test inputs."""
 
 from __future__ import annotations
 

@@ -152,7 +152,9 @@ def test_latest_version_compares_times_not_text(spark):
 
 
 def test_peak_concurrency_half_open_and_units_once(spark):
-    ts = lambda h: datetime.datetime(2020, 1, 1, h)
+    def ts(h):
+        return datetime.datetime(2020, 1, 1, h)
+
     df = spark.createDataFrame([
         ("B1", "u1", ts(1), ts(3)), ("B1", "u1", ts(2), ts(4)),   # one unit, overlapping
         ("B1", "u2", ts(4), ts(5)), ("B1", "u3", ts(3), ts(4)),   # touches but does not overlap
