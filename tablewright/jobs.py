@@ -14,6 +14,7 @@ from tablewright.plans import (call_ingest, call_storage, call_versions, diamond
                                models)
 from tablewright.plans import service_calls as sc
 from tablewright.session import run_dir, unique_name, use_wall_clock_utc
+from tablewright.sources import catalog
 from tablewright.sources.tables import load_table
 
 
@@ -275,17 +276,23 @@ def related_call_groups(spark, data_dir):
 
 # ---- ingest, question run, partitioned write ----------------------------------------------
 
+def _new_database(spark, prefix):
+    """A new namespace whose tables live under this run's folder on shared storage."""
+    database = unique_name(prefix)
+    catalog.create_database(spark, database, run_dir(spark, database))
+    return database
+
+
 def fire_calls_ingest(spark, data_dir):
     """The raw feed loaded into a new typed Parquet table, read back."""
     raw = _calls_raw(spark, data_dir)
-    database = unique_name("calls")
-    return call_ingest.ingest_calls(spark, raw, database, view=unique_name("fire_calls_raw"))
+    return call_ingest.ingest_calls(spark, raw, _new_database(spark, "calls"), view=unique_name("fire_calls_raw"))
 
 
 def fire_calls_question_run(spark, data_dir):
     """Ingest, clean, cache; save the eleven answers as tables; rows written per question."""
     raw = _calls_raw(spark, data_dir)
-    return call_ingest.run_questions(spark, raw, unique_name("questions"))
+    return call_ingest.run_questions(spark, raw, _new_database(spark, "questions"))
 
 
 def calls_partitioned_write(spark, data_dir):

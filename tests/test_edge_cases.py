@@ -125,6 +125,8 @@ def test_missing_and_doubled_columns_are_named(spark):
 def test_ingest_appends_and_overwrites(spark, tmp_path):
     raw = calls_frame(spark, [{"call_date": "03/07/1999", "zipcode_of_incident": "00123"}, {"call_date": "13/01/2021"}])
     db = "edge_ingest_db"
+    from tablewright.sources import catalog
+    catalog.create_database(spark, db, str(tmp_path / "db"))
     call_ingest.ingest_calls(spark, raw, db, view="edge_raw", location=str(tmp_path / "t"))
     twice = call_ingest.ingest_calls(spark, raw, db, view="edge_raw", location=str(tmp_path / "t"))
     assert twice.count() == 4
