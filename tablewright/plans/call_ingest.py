@@ -8,6 +8,8 @@ every question's answer as a table named after the question.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +65,7 @@ def reset_calls(spark: SparkSession, database: str, table: str = "fire_calls") -
 
 
 def run_questions(spark: SparkSession, raw: DataFrame, database: str,
-                  location: str | None = None) -> DataFrame:
+                  location: str | None = None, threads: int = 4) -> DataFrame:
     """Ingest, clean and cache the calls once; save each question's answer as a table.
 
     Each answer replaces the table ``database.<question>``. Returns one row per question
@@ -71,12 +73,18 @@ def run_questions(spark: SparkSession, raw: DataFrame, database: str,
     """
     ingest_calls(spark, raw, database, overwrite=True, location=location)
     calls = sc.clean_calls(raw).cache()
-    written = []
+
+    def save(question: str) -> tuple[str, int]:
+        name = f"{catalog.quote(database)}.{catalog.quote(question)}"
+        sc.QUESTIONS[question](calls).write.mode("overwrite").format("parquet").saveAsTable(name)
+        return question, spark.table(name).count()
+
     try:
-        for question, answer in sc.QUESTIONS.items():
-            name = f"{catalog.quote(database)}.{catalog.quote(question)}"
-            answer(calls).write.mode("overwrite").format("parquet").saveAsTable(name)
-            written.append((question, spark.table(name).count()))
+        calls.count()  # fill the cache once, before the questions read it concurrently
+        # The answers are independent small jobs: submitting them from several threads
+        # lets the scheduler run them side by side on the cached rows.
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            written = list(pool.map(save, sc.QUESTIONS))
     finally:
         calls.unpersist()
     return spark.createDataFrame(written, "question string, rows_written bigint")

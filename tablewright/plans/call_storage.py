@@ -13,7 +13,10 @@ def write_by_call_month(calls: DataFrame, path: str) -> DataFrame:
     writes its own folder, which becomes visible only when the write commits, so readers
     of an earlier run's folder never see partial output. Returns the dataset read back.
     """
+    # Rebalance by the partition values: adaptive execution splits a busy month over
+    # several tasks and merges quiet ones, so each folder gets few, full-sized files.
     (calls.withColumn("call_year", F.year("call_date")).withColumn("call_month", F.month("call_date"))
+     .hint("rebalance", "call_year", "call_month")
      .write.mode("errorifexists").partitionBy("call_year", "call_month").parquet(path))
     back = calls.sparkSession.read.parquet(path)
     return back.select("row_id", "data_as_of", "call_date", "received_ts",

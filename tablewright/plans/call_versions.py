@@ -109,6 +109,7 @@ def merge_loads(spark: SparkSession, raw: DataFrame, root: str, loads_per_commit
     # folders its loads fall in (partition pruning), and folders stay few and large.
     key = load_key(raw)
     (raw.withColumn("load_key", key).withColumn("load_month", F.substring(key, 1, 7))
+     .hint("rebalance", "load_month")
      .write.mode("errorifexists").partitionBy("load_month").parquet(loads_path))
     loads = spark.read.schema(StructType(raw.schema.fields + [StructField("load_key", StringType()),
                                                               StructField("load_month", StringType())])) \

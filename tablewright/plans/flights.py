@@ -139,7 +139,7 @@ def write_by_month(flights: DataFrame, path: str) -> DataFrame:
     ``path`` must be new: each run writes its own folder, so a reader of an earlier
     run's folder never sees a half-written dataset.
     """
-    (flights.withColumn("FlightDate", flight_date(flights))
+    (flights.withColumn("FlightDate", flight_date(flights)).hint("rebalance", "Year", "Month")
      .write.mode("errorifexists").partitionBy("Year", "Month").parquet(path))
     back = flights.sparkSession.read.parquet(path)
     return back.select("Year", "Month", "DayOfMonth", "Origin", "Dest", "FlightNum", "FlightDate")
