@@ -106,7 +106,7 @@ def _latest(spark, data_dir):
 
 
 def _latest_clean(spark, data_dir):
-    return sc.clean_calls(_latest(spark, data_dir))
+    return ca.latest_clean(_calls_raw(spark, data_dir))
 
 
 def fire_calls_latest_versions(spark, data_dir):
@@ -251,7 +251,7 @@ def first_unit_on_scene(spark, data_dir):
 
 def priority_change_counts(spark, data_dir):
     """Responses per pair of original and final priority."""
-    return ca.priority_change_counts(_latest(spark, data_dir))
+    return ca.priority_change_counts(call_versions.latest_versions(_calls_raw(spark, data_dir), whole_rows=False))
 
 
 def units_per_incident(spark, data_dir):

@@ -8,17 +8,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: Sequence[Column], whole_rows: bool = True) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple.
 
     ``order`` must rank the distinct versions of a key totally (rows that tie on it are
-    identical copies). Each column is its own ``max_by`` over the same ordering, so the
-    columns come from one version, partial aggregation collapses a key's versions
-    before the shuffle, a busy key is never held in one window partition, and Catalyst
-    drops every column a later step does not read from the shuffle.
+    identical copies). Planned as an aggregation with ``max_by``: partial aggregation
+    collapses a key's versions before the shuffle, and a busy key is never held in one
+    window partition.
+
+    ``whole_rows``: one ``max_by`` over a struct of the row, the cheapest plan when every
+    column is kept. Otherwise each column is its own ``max_by`` over the same ordering
+    (so all come from one version) and Catalyst drops from the shuffle every column a
+    later step does not read.
     """
     ordering = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
     staged = df.withColumn("_order", ordering)
+    if whole_rows:
+        row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+        best = staged.groupBy(key).agg(F.max_by(row, F.col("_order")).alias("_row"))
+        return best.select(*[F.col("_row").getField(c).alias(c) for c in df.columns])
     picks = [F.max_by(F.col(f"`{c}`"), F.col("_order")).alias(c) for c in df.columns if c != key]
     best = staged.groupBy(key).agg(*picks)
     return best.select(*df.columns)

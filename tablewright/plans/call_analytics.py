@@ -29,7 +29,7 @@ NEIGHBOURHOOD = "neighborhood_analysis_boundaries"
 
 def latest_clean(raw: DataFrame) -> DataFrame:
     """The cleaned frame of the newest version of every unit response."""
-    return clean_calls(latest_versions(raw))
+    return clean_calls(latest_versions(raw, whole_rows=False))
 
 
 # A DuckDB view of the newest versions, cleaned, for the statements below.

@@ -22,14 +22,16 @@ from tablewright.plans.oracle_text import version_time_sql
 _RAW = ", ".join(cc.TABLE_NAMES)
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+def latest_versions(raw: DataFrame, whole_rows: bool = True) -> DataFrame:
     """One row per row_id: its version with the latest ``data_as_of`` time.
 
     Times are compared, not text; an unparseable ``data_as_of`` ranks below any parsed
-    one, and the text breaks remaining ties so the result is deterministic.
+    one, and the text breaks remaining ties so the result is deterministic. Pass
+    ``whole_rows=False`` when a later step reads only some columns (see
+    ``latest_per_key``).
     """
     as_of = parse_version_time("data_as_of")
-    return latest_per_key(raw, "row_id", [as_of.isNotNull(), as_of, F.col("data_as_of")])
+    return latest_per_key(raw, "row_id", [as_of, F.col("data_as_of")], whole_rows)
 
 
 FIRE_CALLS_LATEST_VERSIONS_SQL = f"""
