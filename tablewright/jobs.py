@@ -307,9 +307,8 @@ def _lines(spark, data_dir):
 
 
 def fire_call_lines_parse(spark, data_dir):
-    """Typed rows of the good export lines; bad lines are written to a rejects table."""
-    good, bad = export_lines.parse_lines(_lines(spark, data_dir))
-    bad.write.mode("errorifexists").parquet(run_dir(spark, "fire_call_lines_rejects"))
+    """Typed rows of the good export lines; bad lines go to the rejects folder beside them."""
+    good, _ = export_lines.parse_lines_to(_lines(spark, data_dir), run_dir(spark, "fire_call_lines"))
     return good
 
 

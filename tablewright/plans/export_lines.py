@@ -80,11 +80,33 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good typed rows, rejected lines) of raw export lines."""
+    """(good typed rows, rejected lines) of raw export lines, as two lazy frames."""
     judged = judge_lines(lines)
     return good_rows(judged), rejected_lines(judged)
 
 
+def parse_lines_to(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse once and write every judged line to ``path``, split by verdict; return the
+    good rows and the rejected lines read back from it.
+
+    One pass over the input serves both outputs, and each is a plain Parquet read of
+    its own folder afterwards. ``path`` must be new.
+    """
+    judged = judge_lines(lines)
+    cols = []
+    for i, (_, table, _, typ) in enumerate(cc.CALL_COLUMNS):
+        v = F.try_element_at(F.col("fields"), F.lit(i + 1))
+        cols.append(F.when((F.col("kind") == "good") & (v != ""), _typed(typ, v)).cast(typ).alias(table))
+    (judged.where(F.col("kind") != "skipped")
+     .select("kind", "file_name", "line_number", "line", "reason", *cols)
+     .write.mode("errorifexists").partitionBy("kind").parquet(path))
+    written = lines.sparkSession.read.parquet(path)
+    # The filters on the partition column read only that verdict's folder.
+    good = written.where(F.col("kind") == "good").select("file_name", "line_number", *cc.TABLE_NAMES)
+    bad = written.where(F.col("kind") == "bad").select("file_name", "line_number", "line", "reason")
+    return good, bad
+
+
 def file_head(lines: DataFrame, file_name: str | None = None, n: int = 10) -> DataFrame:
     """The first ``n`` lines of one export file by line number (default: the first file)."""
     if file_name is None:

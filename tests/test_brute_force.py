@@ -260,3 +260,11 @@ def test_daily_counts_cover_every_day(spark, small_dir):
     got = jobs.daily_call_counts_filled(spark, small_dir).orderBy("call_date").collect()
     days = [r["call_date"] for r in got]
     assert days == [days[0] + datetime.timedelta(d) for d in range(len(days))]
+
+
+def test_parse_once_equals_lazy_parse(spark, small_dir, tmp_path):
+    lines = load_table(spark, small_dir, "fire_call_lines")
+    good, bad = export_lines.parse_lines(lines)
+    good2, bad2 = export_lines.parse_lines_to(lines, str(tmp_path / "judged"))
+    for a, b in ((good, good2), (bad, bad2)):
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
