@@ -297,7 +297,8 @@ def fire_calls_question_run(spark, data_dir):
 
 def calls_partitioned_write(spark, data_dir):
     """The cleaned calls written partitioned by call year and month, read back."""
-    return call_storage.write_by_call_month(_calls(spark, data_dir), run_dir(spark, "calls_by_month"))
+    return call_storage.write_by_call_month(_calls(spark, data_dir), run_dir(spark, "calls_by_month"),
+                                            publish_as="calls_by_month")
 
 
 # ---- export lines ---------------------------------------------------------------------------
@@ -396,7 +397,8 @@ def top_departure_airports(spark, data_dir):
 
 def flights_partitioned_write(spark, data_dir):
     """Flights with their true date written by year and month, read back."""
-    return flights.write_by_month(_flights(spark, data_dir), run_dir(spark, "flights_by_month"))
+    return flights.write_by_month(_flights(spark, data_dir), run_dir(spark, "flights_by_month"),
+                                  publish_as="flights_by_month")
 
 
 # ---- event dates ----------------------------------------------------------------------------
