@@ -120,3 +120,40 @@ EXPORT_FILE_HEAD_SQL = """
 SELECT line_number, line FROM fire_call_lines
 WHERE file_name = (SELECT MIN(file_name) FROM fire_call_lines) ORDER BY line_number LIMIT 10
 """
+
+
+def _parse_sql(want_good: bool) -> str:
+    header = HEADER_LINE.replace("'", "''")
+    field = '(?:"(?:[^"]|"")*"|[^,"]*)'
+    checks, cols = [], []
+    for i, (_, name, _, typ) in enumerate(cc.CALL_COLUMNS, start=1):
+        v = f"fl[{i}]"
+        if typ in ("bigint", "int"):
+            sql_type = "BIGINT" if typ == "bigint" else "INTEGER"
+            checks.append(f"({v} = '' OR (regexp_full_match({v}, '[+-]?[0-9]+') "
+                          f"AND TRY_CAST({v} AS {sql_type}) IS NOT NULL))")
+            cols.append(f"TRY_CAST(NULLIF({v}, '') AS {sql_type}) AS {name}")
+        elif typ == "boolean":
+            checks.append(f"({v} = '' OR lower({v}) IN ('true', 'false'))")
+            cols.append(f"(lower(NULLIF({v}, '')) = 'true') AS {name}")
+        else:
+            cols.append(f"NULLIF({v}, '') AS {name}")
+    fits = " AND ".join(checks)
+    base = f"""
+WITH l AS (SELECT file_name, line_number, line, regexp_replace(line, '\\r$', '') AS t FROM fire_call_lines),
+j AS (SELECT *, regexp_full_match(t, '{field}(?:,{field})*') AS wq,
+             regexp_extract_all(t || ',', '({field}),', 1) AS raw FROM l WHERE t <> '' AND t <> '{header}'),
+f AS (SELECT *, list_transform(raw, lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"')
+                                                   ELSE x END) AS fl FROM j),
+g AS (SELECT *, wq AND len(raw) = {len(cc.CALL_COLUMNS)} AND {fits} AS good FROM f)"""
+    if want_good:
+        return base + f"\nSELECT file_name, line_number, {', '.join(cols)} FROM g WHERE good"
+    return base + "\nSELECT file_name, line_number, line FROM g WHERE NOT good"
+
+
+FIRE_CALL_LINES_PARSE_SQL = _parse_sql(True)
+# Rejected lines, without the reason (its wording is free).
+FIRE_CALL_LINES_REJECT_KEYS_SQL = _parse_sql(False)
+STREAM_EXPORT_LINES_INGEST_SQL = (
+    f"WITH p AS ({FIRE_CALL_LINES_PARSE_SQL}) "
+    "SELECT file_name, line_number, call_number, row_id, call_type, received_dttm, data_as_of FROM p")

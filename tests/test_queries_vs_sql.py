@@ -55,6 +55,7 @@ CASES = [
     (jobs.fire_calls_ingest, ci.FIRE_CALLS_INGEST_SQL),
     (jobs.calls_partitioned_write, cs.CALLS_PARTITIONED_WRITE_SQL),
     (jobs.export_file_head, el.EXPORT_FILE_HEAD_SQL),
+    (jobs.fire_call_lines_parse, el.FIRE_CALL_LINES_PARSE_SQL),
     (jobs.diamond_price_by_color, dm.DIAMOND_PRICE_BY_COLOR_SQL),
     (jobs.diamond_price_stats_by_cut_color, dm.DIAMOND_PRICE_STATS_BY_CUT_COLOR_SQL),
     (jobs.diamond_price_per_carat_by_clarity, dm.DIAMOND_PRICE_PER_CARAT_BY_CLARITY_SQL),
@@ -85,3 +86,11 @@ def test_question_run_counts_match(spark, small_dir):
     got = jobs.fire_calls_question_run(spark, small_dir).toPandas()
     want = duck(small_dir).execute(ci.FIRE_CALLS_QUESTION_RUN_SQL).df()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_rejected_lines_match_sql(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    got = jobs.fire_call_lines_rejects(spark, data_dir).drop("reason").toPandas()
+    want = duck(data_dir).execute(el.FIRE_CALL_LINES_REJECT_KEYS_SQL).df()
+    assert_same_rows(got, want)
