@@ -534,3 +534,32 @@ def related_call_groups(raw: DataFrame, window_seconds: int = 600) -> DataFrame:
     sizes = labelled.groupBy("component").agg(F.count("*").alias("group_size"))
     return (labelled.join(sizes, on="component")
             .select(F.col("node").alias("call_number"), F.col("component").alias("group_id"), "group_size"))
+
+
+UNIT_CONCURRENCY_PEAK_SQL = f"""
+WITH {_LATEST_CTE},
+busy AS (SELECT battalion, CAST(dispatch_ts AS DATE) AS d, unit_id, dispatch_ts AS s, available_ts AS e FROM lc
+         WHERE battalion IS NOT NULL AND dispatch_ts IS NOT NULL AND available_ts IS NOT NULL
+           AND available_ts > dispatch_ts),
+counted AS (SELECT battalion, d, COUNT(*)::BIGINT AS intervals FROM busy GROUP BY 1, 2),
+instants AS (SELECT DISTINCT battalion, d, s AS t FROM busy),
+covering AS (SELECT i.battalion, i.d, i.t, COUNT(DISTINCT b.unit_id) AS n FROM instants i JOIN busy b
+             ON b.battalion = i.battalion AND b.d = i.d AND b.s <= i.t AND i.t < b.e GROUP BY 1, 2, 3)
+SELECT c.battalion, c.d AS dispatch_date, c.intervals, MAX(v.n)::BIGINT AS peak_units
+FROM counted c JOIN covering v ON c.battalion = v.battalion AND c.d = v.d GROUP BY 1, 2, 3
+"""
+
+RELATED_CALL_GROUPS_SQL = f"""
+WITH RECURSIVE c AS (SELECT call_number, incident_number, address,
+                            epoch({time_sql('received_dttm')})::BIGINT AS t FROM fire_calls),
+nodes AS (SELECT DISTINCT call_number AS node FROM c),
+edges AS (SELECT DISTINCT a.call_number AS src, b.call_number AS dst FROM c a JOIN c b
+            ON a.incident_number = b.incident_number
+          UNION
+          SELECT DISTINCT a.call_number, b.call_number FROM c a JOIN c b
+            ON a.address = b.address AND a.t IS NOT NULL AND b.t IS NOT NULL AND abs(a.t - b.t) <= 600),
+reach(node, comp) AS (SELECT node, node FROM nodes
+                      UNION SELECT e.dst, r.comp FROM reach r JOIN edges e ON r.node = e.src),
+labels AS (SELECT node, MIN(comp) AS group_id FROM reach GROUP BY 1)
+SELECT node AS call_number, group_id, (COUNT(*) OVER (PARTITION BY group_id))::BIGINT AS group_size FROM labels
+"""

@@ -52,6 +52,8 @@ CASES = [
     (jobs.priority_change_counts, ca.PRIORITY_CHANGE_COUNTS_SQL),
     (jobs.units_per_incident, ca.UNITS_PER_INCIDENT_SQL),
     (jobs.unit_monthly_workload, ca.UNIT_MONTHLY_WORKLOAD_SQL),
+    (jobs.unit_concurrency_peak, ca.UNIT_CONCURRENCY_PEAK_SQL),
+    (jobs.related_call_groups, ca.RELATED_CALL_GROUPS_SQL),
     (jobs.fire_calls_ingest, ci.FIRE_CALLS_INGEST_SQL),
     (jobs.calls_partitioned_write, cs.CALLS_PARTITIONED_WRITE_SQL),
     (jobs.export_file_head, el.EXPORT_FILE_HEAD_SQL),
