@@ -11,6 +11,7 @@ from tablewright.plans import diamonds as dm
 from tablewright.plans import event_dates as ev
 from tablewright.plans import export_lines as el
 from tablewright.plans import flights as fl
+from tablewright.plans import models as md
 from tablewright.plans import service_calls as sc
 
 from .helpers import assert_same_rows, duck
@@ -72,6 +73,7 @@ CASES = [
     (jobs.flights_partitioned_write, fl.FLIGHTS_PARTITIONED_WRITE_SQL),
     (jobs.event_date_conversion, ev.EVENT_DATE_CONVERSION_SQL),
     (jobs.event_dates_rejects, ev.EVENT_DATES_REJECTS_SQL),
+    (jobs.call_volume_forecast, md.CALL_VOLUME_FORECAST_SQL),
 ]
 
 
