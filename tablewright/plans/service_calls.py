@@ -290,3 +290,19 @@ def view_call_type_counts(spark, raw: DataFrame, view: str) -> DataFrame:
 VIEW_CALL_TYPE_COUNTS_SQL = """
 SELECT call_type AS "Call Type", COUNT(call_type)::BIGINT AS "Call Type Count" FROM fire_calls GROUP BY 1
 """
+
+
+def _clean_sql() -> str:
+    from tablewright.plans.oracle_text import date_sql, time_sql
+    cols = []
+    for _, table, frame, _ in cc.CALL_COLUMNS:
+        if table in cc.DATE_COLUMNS:
+            cols.append(f"{date_sql(table)} AS {frame}")
+        elif table in cc.TIME_COLUMNS:
+            cols.append(f"{time_sql(table)} AS {frame}")
+        else:
+            cols.append(f"{table} AS {frame}")
+    return "SELECT " + ", ".join(cols) + " FROM fire_calls"
+
+
+FIRE_CALLS_CLEAN_SQL = _clean_sql()

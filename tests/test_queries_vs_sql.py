@@ -31,6 +31,7 @@ CASES = [
     (jobs.calls_row_count, sc.CALLS_ROW_COUNT_SQL),
     (jobs.calls_preview, sc.CALLS_PREVIEW_SQL),
     (jobs.view_call_type_counts, sc.VIEW_CALL_TYPE_COUNTS_SQL),
+    (jobs.fire_calls_clean, sc.FIRE_CALLS_CLEAN_SQL),
     (jobs.fire_calls_latest_versions, cv.FIRE_CALLS_LATEST_VERSIONS_SQL),
     (jobs.fire_calls_dedup, cv.FIRE_CALLS_DEDUP_SQL),
     (jobs.version_changes, cv.VERSION_CHANGES_SQL),
