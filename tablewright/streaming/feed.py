@@ -197,7 +197,10 @@ def load_totals(spark: SparkSession, source: str, root: str, max_files: int = 1,
         dated = (batch.select(F.to_date(parse_version_time("data_loaded_at")).alias("load_date"), "call_number")
                  .where(F.col("load_date").isNotNull()))
         pairs = dated.select("load_date", "call_number").distinct()
-        seen = ledger.read_all("seen", pair_schema)
+        # Only pairs of the load dates in this batch can collide; the literal list (one
+        # entry per day in the batch) lets Parquet skip the row groups of other days.
+        days = [r["load_date"] for r in pairs.select("load_date").distinct().collect()]
+        seen = ledger.read_all("seen", pair_schema).where(F.col("load_date").isin(days))
         new_pairs = pairs.join(seen, on=["load_date", "call_number"], how="left_anti")
         step = (dated.groupBy("load_date").agg(F.count("*").alias("rows"), F.lit(0).cast("bigint").alias("calls"))
                 .unionByName(new_pairs.groupBy("load_date").agg(F.lit(0).cast("bigint").alias("rows"),
