@@ -208,3 +208,10 @@ def test_frames_from_local_rows(spark):
     events = frame_with_schema(spark, [("101", "04/05/2020"), ("102", "4/5/2020")],
                                "id string, event_date string", partitions=2)
     assert events.rdd.getNumPartitions() == 2 and events.count() == 2
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
+    from tablewright.__main__ import job_names, main
+    assert "call_type_counts" in job_names() and "related_call_groups" in job_names()
+    assert main(["total_alarms", small_dir, "--show", "1"]) == 0
+    assert "total_alarm_sum" in capsys.readouterr().out
