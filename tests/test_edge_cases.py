@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.functions import temporal
-from tablewright.functions.codes import whole_number
 from tablewright.operators.intervals import peak_concurrency
 from tablewright.plans import call_columns as cc
 from tablewright.plans import call_ingest, call_versions, diamonds, export_lines
