@@ -128,7 +128,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
             F.struct(F.lit(0.0).alias("label"), (1 - posterior).alias("weight")))).alias("as")).select("_terms", "as.*").where("weight > 0.02")
         counted = CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="features")
         counted.setBinary(True)
-        linear = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=40).fit(counted.transform(soft))
+        linear = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=40).fit(counted.transform(soft))
         return ToxicityModel(linear.intercept, dict(zip(terms, linear.coefficients.toArray().tolist())))
     finally:
         sample.unpersist()
