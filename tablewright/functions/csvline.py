@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive quantifiers (*+) never step back, so a field may be of any length.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 # The whole line is a comma-separated sequence of well-formed fields.
-WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*$"
+WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # One field and the comma after it; the line gets a closing comma so every field has one.
 _FIELD_AND_COMMA = rf"({_FIELD}),"
 

@@ -48,10 +48,21 @@ def _strict(text: Column, parsed: Column, what: str, on_error: str) -> Column:
     ).otherwise(parsed)
 
 
+def _typed_by_hand(text: Column) -> Column:
+    """Month-first text as year-month-day; a year is taken literally and may have up to seven digits.
+
+    A date parser would fail on years beyond its range, where this cast gives NULL.
+    """
+    year = F.regexp_extract(text, r"/0*(\d*)$", 1)
+    month_day = F.translate(F.regexp_extract(text, r"^(\d+/\d+)/", 1), "/", "-")
+    return F.concat_ws("-", F.when(F.length(year) < 4, F.lpad(year, 4, "0")).otherwise(year), month_day).try_cast("date")
+
+
 def parse_date(c, fmt: str = CALL_DATE_FORMAT, on_error: str = "null") -> Column:
     """Text -> DATE under ``fmt``; NULL (or an error) for text that does not fit."""
     text = _col(c)
-    parsed = _shape_guard(text, fmt, F.try_to_date(text, fmt))
+    parsed = _typed_by_hand(text) if fmt == FLEXIBLE_DATE_FORMAT else F.try_to_date(text, fmt)
+    parsed = _shape_guard(text, fmt, parsed)
     return _strict(text, parsed, f"date as {fmt}", on_error)
 
 

@@ -422,7 +422,7 @@ def diamond_price_model(spark, data_dir):
 
 def transport_likelihood_model(spark, data_dir):
     """Transport probability of held-out unit responses."""
-    return models.transport_likelihood_model(_latest_clean(spark, data_dir))
+    return models.transport_likelihood_model(call_versions.latest_versions(_calls_raw(spark, data_dir), whole_rows=False))
 
 
 def flight_delay_model(spark, data_dir):

@@ -18,7 +18,6 @@ from tablewright.functions.temporal import (
 from tablewright.operators.components import connected_components
 from tablewright.operators.intervals import peak_concurrency
 from tablewright.operators.profile import column_profile
-from tablewright.operators.sketches import frequent_items
 from tablewright.plans import call_columns as cc
 from tablewright.plans.call_versions import FIRE_CALLS_LATEST_VERSIONS_SQL, latest_versions
 from tablewright.plans.oracle_text import date_sql, epoch_sql, time_sql, version_time_sql
@@ -271,9 +270,14 @@ def approx_distinct_incidents_by_neighbourhood(raw: DataFrame, rsd: float = 0.01
 
 
 def approx_frequent_addresses(raw: DataFrame, min_share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Addresses with at least ``min_share`` of all rows, counts within ``error * N``."""
-    return frequent_items(raw, "address", min_share, error).select(
-        F.col("item").alias("address"), F.col("approx_rows").cast("bigint"))
+    """Addresses with at least ``min_share`` of all rows, counts within ``error * N``.
+
+    One aggregate over one scan: a sketch of bounded size and the number of rows.
+    """
+    tracked, most = int(8 / error), int(1 / (min_share - error)) + 2  # one place more for the null address
+    seen = raw.agg(F.expr(f"approx_top_k(address, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    return (seen.select("n", F.inline("top")).where(F.col("item").isNotNull() & (F.col("count") >= (min_share - error) * F.col("n")))
+            .select(F.col("item").alias("address"), F.col("count").cast("bigint").alias("approx_rows")))
 
 
 def _timed_delays(latest: DataFrame) -> DataFrame:

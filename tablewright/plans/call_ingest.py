@@ -26,11 +26,11 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     version stamps stay the exact input text. A missing or duplicated source column is
     an error naming it.
     """
-    source = cc.resolve_columns(raw)
+    source, types = cc.resolve_columns(raw), dict(raw.dtypes)
     cols = []
     for field in cc.table_schema().fields:
         c = F.col(catalog.quote(source[field.name]))
-        if field.name in cc.DATE_COLUMNS:
+        if field.name in cc.DATE_COLUMNS and types[source[field.name]] != "date":
             c = parse_date(c, CALL_DATE_FORMAT)
         cols.append(c.cast(field.dataType).alias(field.name))
     return raw.select(*cols)
@@ -52,7 +52,11 @@ def ingest_calls(spark: SparkSession, raw: DataFrame, database: str, table: str
     catalog.create_database(spark, database)
     name = f"{catalog.quote(database)}.{catalog.quote(table)}"
     catalog.create_parquet_table(spark, name, cc.table_schema(), location)
-    catalog.insert_by_position(typed_rows(spark.table(qualified)), name, overwrite=overwrite)
+    rows = typed_rows(spark.table(qualified))
+    if overwrite:
+        catalog.replace_rows(rows, name)
+    else:
+        catalog.append_rows(rows, name)
     return spark.table(name)
 
 

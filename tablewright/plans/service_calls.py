@@ -27,11 +27,13 @@ def clean_calls(raw: DataFrame, on_error: str = "null") -> DataFrame:
     ``data_as_of`` and ``data_loaded_on`` stay text. One projection does all of it, so
     Catalyst prunes any column a later question does not read.
     """
-    source = cc.resolve_columns(raw)
+    source, types = cc.resolve_columns(raw), dict(raw.dtypes)
     out = []
     for _, table, frame, typ in cc.CALL_COLUMNS:
         c = F.col(f"`{source[table]}`")
-        if table in cc.DATE_COLUMNS:
+        if types[source[table]] in ("date", "timestamp"):
+            pass  # parsed before, as in the ingested table or an earlier cleaned frame
+        elif table in cc.DATE_COLUMNS:
             c = parse_date(c, CALL_DATE_FORMAT, on_error)
         elif table in cc.TIME_COLUMNS:
             c = parse_timestamp(c, CALL_TIME_FORMAT, on_error)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablewright.session import run_dir
+
 
 def quote(name: str) -> str:
     """Quote an identifier for SQL text (backticks; embedded backticks doubled)."""
@@ -34,13 +36,22 @@ def publish_global_view(df: DataFrame, name: str) -> str:
     return f"global_temp.{name}"
 
 
-def insert_by_position(df: DataFrame, table: str, overwrite: bool = False) -> None:
-    """Append (or replace) the table's rows with ``df``'s, matched by column position.
+def append_rows(df: DataFrame, table: str) -> None:
+    """Add ``df``'s rows to the table, matched by column position; a stopped run adds none."""
+    df.write.insertInto(table)
+
+
+def replace_rows(df: DataFrame, table: str) -> None:
+    """Replace the table's rows by ``df``'s, matched by column position.
 
-    The write commits atomically: files become visible only when the job commits, so
-    a stopped run leaves no partial rows behind.
+    The new rows are written to a folder of their own, and the table is pointed there once
+    they are complete. Until then, and if the run stops, it keeps its old rows.
     """
-    df.write.insertInto(table, overwrite=overwrite)
+    spark = df.sparkSession
+    folder = run_dir(spark, "tables")
+    df.toDF(*spark.table(table).columns).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
 
 
 def drop_table(spark: SparkSession, table: str) -> None:

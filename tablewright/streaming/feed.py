@@ -58,6 +58,8 @@ def _run(writer, checkpoint: str, available_now: bool = True, stop_after_batches
             while (query.isActive and _batches_with_input(query) < stop_after_batches
                    and time.monotonic() < deadline):
                 query.awaitTermination(0.2)
+            if query.isActive and _batches_with_input(query) < stop_after_batches:
+                raise TimeoutError(f"fewer than {stop_after_batches} batches had input within 300 seconds")
     finally:
         query.stop()
     if query.exception() is not None:
@@ -228,7 +230,9 @@ def export_lines_ingest(spark: SparkSession, source: str, root: str, max_files:
     ledger = BatchLedger(spark, f"{root}/sink")
     files = (spark.readStream.format("text").option("wholetext", "true")
              .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", max_files).load(source))
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"file_name=([^/]+)/", 1)
+    # A file keeps its own name, or has that of its partition folder.
+    in_folder = F.regexp_extract(F.col("_metadata.file_path"), r"file_name=([^/]+)/", 1)
+    name = F.when(in_folder != "", in_folder).otherwise(F.col("_metadata.file_name"))
     lines = (files.select(name.alias("file_name"), F.posexplode(F.split("value", "\n")).alias("pos", "line"))
              .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line"))
 

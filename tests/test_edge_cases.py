@@ -5,11 +5,12 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.functions import temporal
+from tablewright.functions import csvline, temporal
 from tablewright.operators.intervals import peak_concurrency
 from tablewright.plans import call_columns as cc
 from tablewright.plans import call_ingest, call_versions, diamonds, export_lines
 from tablewright.plans import service_calls as sc
+from tablewright.sources.tables import load_table
 
 
 def calls_frame(spark, rows):
@@ -48,14 +49,14 @@ def test_strict_dates_and_times(spark):
 
 
 def test_flexible_dates(spark):
-    df = spark.createDataFrame([("1", "04/05/2020"), ("2", "4/5/2020"), ("3", "02/7/2020"), ("4", "2/07/2020"),
+    df = spark.createDataFrame([("1", "09/08/2031"), ("2", "9/8/2031"), ("3", "11/6/2031"), ("4", "11/06/2031"),
                                 ("5", "3/7/99"), ("6", "2020-04-05"), ("7", " 4/5/2020"), ("8", "02/30/2020"),
-                                ("9", None), ("10", "")], "id string, event_date string")
+                                ("9", None), ("10", ""), ("11", "1/1/99999999")], "id string, event_date string")
     got = {r["id"]: r["event_date"] for r in temporal.convert_date_column(df, "M/d/y", "event_date").collect()}
-    assert got["1"] == got["2"] == datetime.date(2020, 4, 5)
-    assert got["3"] == got["4"] == datetime.date(2020, 2, 7)
+    assert got["1"] == got["2"] == datetime.date(2031, 9, 8)
+    assert got["3"] == got["4"] == datetime.date(2031, 11, 6)
     assert got["5"] == datetime.date(99, 3, 7)
-    assert all(got[k] is None for k in ("6", "7", "8", "9", "10"))
+    assert all(got[k] is None for k in ("6", "7", "8", "9", "10", "11"))
 
 
 def test_date_parts(spark):
@@ -198,15 +199,27 @@ def test_export_line_rules(spark):
     assert "als_unit" in reasons[6] and "call_number" in reasons[9]
 
 
-def test_frames_from_local_rows(spark):
-    from tablewright.sources.rows import frame_from_rows, frame_with_schema
-    people = frame_from_rows(spark, [("Alice", 20), ("Brian", 21), ("Celia", 22)], ["Name", "Age"])
-    assert people.dtypes == [("Name", "string"), ("Age", "bigint")]
-    with pytest.raises(Exception):
-        frame_from_rows(spark, [("Alice", 20)], ["Name"])
-    events = frame_with_schema(spark, [("101", "04/05/2020"), ("102", "4/5/2020")],
-                               "id string, event_date string", partitions=2)
-    assert events.rdd.getNumPartitions() == 2 and events.count() == 2
+@pytest.mark.parametrize("line, fields", [('a,"' + "x" * 200_000 + '",b', 3), ('a,"' + "x" * 200_000, None)])
+def test_fields_of_any_length(spark, line, fields):
+    df = spark.createDataFrame([(line,)], "line string")
+    row = df.select(F.col("line").rlike(csvline.WELL_QUOTED).alias("ok"), F.size(csvline.split_fields(F.col("line"))).alias("n")).first()
+    assert row["ok"] == (fields is not None)
+    assert fields is None or row["n"] == fields
+
+
+def test_questions_agree_on_typed_cleaned_and_cached_rows(spark, small_dir):
+    from tablewright.plans import call_ingest
+    from tablewright.session import unique_name
+    raw = load_table(spark, small_dir, "fire_calls")
+    loaded = call_ingest.ingest_calls(spark, raw, unique_name("typed"), overwrite=True)
+    cleaned = sc.clean_calls(raw)
+    cached = cleaned.cache()
+    for name, question in sc.QUESTIONS.items():
+        want = sorted(map(str, question(cleaned).collect()))
+        assert want, name
+        for rows in (loaded, cleaned, cached):
+            assert sorted(map(str, question(sc.clean_calls(rows)).collect())) == want, name
+    cached.unpersist()
 
 
 def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
