@@ -125,13 +125,8 @@ def version_changes(spark, data_dir):
 
 
 def fire_calls_incremental_merge(spark, data_dir):
-    """Daily loads merged oldest first into a restartable current-state table.
-
-    A backfill over the whole feed groups a year of daily loads into each commit.
-    """
-    raw = _calls_raw(spark, data_dir)
-    return call_versions.merge_loads(spark, raw, run_dir(spark, "fire_calls_incremental_merge"),
-                                     loads_per_commit=366)
+    """Daily loads merged oldest first into a restartable current-state table."""
+    return call_versions.merge_loads(spark, _calls_raw(spark, data_dir), run_dir(spark, "fire_calls_incremental_merge"))
 
 
 # ---- audits and profiles ----------------------------------------------------------------

@@ -8,8 +8,6 @@ restartable current-state table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,6 +16,7 @@ from tablewright.functions.temporal import parse_version_time
 from tablewright.operators.versions import consecutive_changes, exact_dedup, latest_per_key
 from tablewright.plans import call_columns as cc
 from tablewright.plans.oracle_text import version_time_sql
+from tablewright.streaming.ledger import BatchLedger
 
 _RAW = ", ".join(cc.TABLE_NAMES)
 
@@ -92,71 +91,22 @@ def load_key(raw: DataFrame):
     return F.coalesce(F.date_format(loaded, "yyyy-MM-dd"), F.lit("unparsed"))
 
 
-def merge_loads(spark: SparkSession, raw: DataFrame, root: str, loads_per_commit: int = 1,
-                max_commits: int | None = None) -> DataFrame:
+def merge_loads(spark: SparkSession, raw: DataFrame, root: str, max_loads: int | None = None) -> DataFrame:
     """Apply the feed's loads, oldest first, to a current-state table under ``root``.
 
-    Each commit upserts one or more consecutive loads by row_id (a row replaces the
-    stored one only when its ``data_as_of`` is later), writes a new version of the state
-    table, then records the applied loads in a ledger. A run that stops resumes after
-    the last recorded load, and a load already in the ledger is never applied again.
-    Because "latest version wins" does not depend on arrival order, grouping several
-    loads into one commit (``loads_per_commit``) gives the same table with fewer writes;
-    a daily run applies one load per commit. ``max_commits`` stops early (as a stopped
-    run would). Returns the current state table as read back from storage.
+    A row replaces the stored one of its row_id only when its ``data_as_of`` is later. The
+    loads not applied yet, or the first ``max_loads`` of them, are written in one commit
+    together with their names. So a daily run reads and writes one day's rows, a backfill
+    passes over the feed once, and a run that stops resumes after the last recorded load.
+    Returns the state table as read back from storage.
     """
-    run = uuid.uuid4().hex[:12]
-    ledger_path, loads_path = f"{root}/ledger", f"{root}/loads-{run}"
-    # Split the feed by month of load once per run: a commit then reads only the month
-    # folders its loads fall in (partition pruning), and folders stay few and large.
-    key = load_key(raw)
-    (raw.withColumn("load_key", key).withColumn("load_month", F.substring(key, 1, 7))
-     .hint("rebalance", "load_month")
-     .write.mode("errorifexists").partitionBy("load_month").parquet(loads_path))
-    loads = spark.read.schema(StructType(raw.schema.fields + [StructField("load_key", StringType()),
-                                                              StructField("load_month", StringType())])) \
-        .parquet(loads_path)
-    ledger = _read_ledger(spark, ledger_path)
-    applied = set() if ledger is None else {r["load"] for r in ledger.select("load").collect()}
-    version, state_path = 0, None
-    if ledger is not None:
-        last = ledger.orderBy(F.desc("version")).first()
-        version, state_path = last["version"], last["state_path"]
-    # One short key per load (per day of feed): a list bounded by the calendar.
-    keys = [r["load_key"] for r in loads.select("load_key").distinct().collect()]
-    pending = sorted(k for k in keys if k not in applied and k != "unparsed")
-    pending += [k for k in keys if k == "unparsed" and k not in applied]
-    commits = 0
-    for i in range(0, len(pending), loads_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        group = pending[i:i + loads_per_commit]
-        months = sorted({k[:7] for k in group})
-        batch = (loads.where(F.col("load_month").isin(months) & F.col("load_key").isin(group))
-                 .drop("load_key", "load_month"))
-        current = _read_state(spark, state_path, raw)
-        merged = latest_versions(current.unionByName(batch))
-        version += 1
-        state_path = f"{root}/state/v{version:06d}-{run}"
-        merged.write.mode("errorifexists").parquet(state_path)
-        # The ledger rows are the commit point: a state folder without them is ignored.
-        spark.createDataFrame([(k, version, state_path) for k in group],
-                              "load string, version int, state_path string") \
-            .coalesce(1).write.mode("append").parquet(ledger_path)
-        commits += 1
-    return _read_state(spark, state_path, raw)
-
-
-def _read_ledger(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except Exception as e:  # no ledger yet: nothing applied
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return None
-        raise
-
-
-def _read_state(spark: SparkSession, state_path: str | None, like: DataFrame) -> DataFrame:
-    if state_path is None:
-        return spark.createDataFrame([], like.schema)
-    return spark.read.schema(like.schema).parquet(state_path)
+    ledger = BatchLedger(spark, root)
+    applied = ledger.read_all("loads", StructType([StructField("load", StringType())]))
+    pending = raw.select(load_key(raw).alias("load")).distinct().join(applied, "load", "left_anti").orderBy("load")
+    # One short key for each day of the feed; "unparsed" sorts after every date.
+    loads = [r["load"] for r in (pending if max_loads is None else pending.limit(max_loads)).collect()]
+    if loads:
+        rows = raw.where(load_key(raw).isin(loads))
+        names = spark.createDataFrame([(load,) for load in loads], "load string").coalesce(1)
+        ledger.commit(ledger.next_batch(), {**ledger.upsert("state", rows, latest_versions), "loads": names})
+    return ledger.read_upserted("state", raw.schema, latest_versions)

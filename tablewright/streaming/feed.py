@@ -82,43 +82,40 @@ def latest_state(spark: SparkSession, source: str, root: str, max_files: int = 1
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if ledger.committed(batch_id):
             return
-        current = ledger.read_latest("state", schema)
-        ledger.commit(batch_id, {"state": latest_versions(current.unionByName(batch))})
+        ledger.commit(batch_id, ledger.upsert("state", batch, latest_versions))
 
     _run(read_feed(spark, source, max_files).writeStream.foreachBatch(upsert), f"{root}/checkpoint",
          available_now, stop_after_batches)
-    return ledger.read_latest("state", schema)
+    return ledger.read_upserted("state", schema, latest_versions)
 
 
 def call_type_counts(spark: SparkSession, source: str, root: str, max_files: int = 1,
                      available_now: bool = True, stop_after_batches: int | None = None) -> DataFrame:
     """Live responses per call type over the current state of the feed.
 
-    Each micro-batch upserts the state as ``latest_state`` does, then adjusts the counts
-    by the rows it replaced: +1 for a version's new type, -1 for the type it displaced.
+    Each micro-batch upserts the newest version and type of its responses, then adjusts the
+    counts: -1 for the stored type of each response in the batch, +1 for its type now.
     The counts table is published after every micro-batch.
     """
     ledger = BatchLedger(spark, f"{root}/sink")
-    schema = cc.raw_schema()
+    state_schema = T.StructType([f for f in cc.raw_schema() if f.name in ("row_id", "data_as_of", "call_type")])
     counts_schema = T.StructType([T.StructField("call_type", T.StringType()),
                                   T.StructField("responses", T.LongType())])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if ledger.committed(batch_id):
             return
-        current = ledger.read_latest("state", schema)
-        merged = latest_versions(current.unionByName(batch))
-        old = current.select("row_id", F.col("data_as_of").alias("old_as_of"), F.col("call_type").alias("old_type"))
-        changed = (merged.join(old, on="row_id", how="left")
-                   .where(~F.col("data_as_of").eqNullSafe(F.col("old_as_of"))))
-        delta = (changed.select(F.col("call_type"), F.lit(1).alias("d"))
-                 .unionByName(changed.where(F.col("old_as_of").isNotNull())
-                              .select(F.col("old_type").alias("call_type"), F.lit(-1).alias("d"))))
+        versions = batch.select(*state_schema.names)
+        ids = batch.select(F.col("row_id").alias("arrived")).distinct()
+        before = (ledger.read_upserted("state", state_schema, latest_versions)
+                  .join(ids, F.col("row_id").eqNullSafe(F.col("arrived")), "left_semi"))
+        after = latest_versions(before.unionByName(versions))
         counts = ledger.read_latest("counts", counts_schema)
-        updated = (counts.select("call_type", F.col("responses").alias("d")).unionByName(delta)
-                   .groupBy("call_type").agg(F.sum("d").cast("bigint").alias("responses"))
+        updated = (counts.unionByName(after.select("call_type", F.lit(1).cast("bigint").alias("responses")))
+                   .unionByName(before.select("call_type", F.lit(-1).cast("bigint").alias("responses")))
+                   .groupBy("call_type").agg(F.sum("responses").cast("bigint").alias("responses"))
                    .where(F.col("responses") != 0))
-        ledger.commit(batch_id, {"state": merged, "counts": updated})
+        ledger.commit(batch_id, {**ledger.upsert("state", versions, latest_versions), "counts": updated})
 
     _run(read_feed(spark, source, max_files).writeStream.foreachBatch(update), f"{root}/checkpoint",
          available_now, stop_after_batches)

@@ -4,15 +4,22 @@ A micro-batch writes each of its outputs to a fresh folder, then appends one led
 per output (batch id, output name, folder). The ledger rows are the commit: readers see
 only folders the ledger lists, so a batch that stops half-way leaves nothing visible, and
 a batch replayed after a restart finds its id in the ledger and is skipped.
+
+An upserted table is kept as parts: a commit adds a part with its own rows only, so it costs
+what the batch costs, and now and then the parts are folded into one.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+#: Parts of an upserted table after which a commit folds them into one.
+FOLD_PARTS = 32
+
 
 class BatchLedger:
     def __init__(self, spark: SparkSession, root: str):
@@ -37,6 +44,10 @@ class BatchLedger:
     def committed(self, batch_id: int) -> bool:
         return any(r[0] == batch_id for r in self._rows())
 
+    def next_batch(self) -> int:
+        """An id for a commit that no stream has numbered."""
+        return max((r[0] for r in self._rows()), default=-1) + 1
+
     def folders(self, name: str) -> list[str]:
         return [r[2] for r in self._rows() if r[1] == name]
 
@@ -54,6 +65,30 @@ class BatchLedger:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def _parts(self, name: str) -> list[str]:
+        parts: list[str] = []
+        for _, output, folder in self._rows():
+            if output == f"{name}-whole":
+                parts = [folder]
+            elif output == f"{name}-part":
+                parts.append(folder)
+        return parts
+
+    def read_upserted(self, name: str, schema: StructType, newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The upserted table ``name``: of all rows in its parts, those that ``newest`` keeps."""
+        parts = self._parts(name)
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(*parts)
+        return newest(rows) if len(parts) > 1 else rows
+
+    def upsert(self, name: str, rows: DataFrame, newest: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
+        """The output to commit so that the upserted table ``name`` takes in ``rows``."""
+        if len(self._parts(name)) < FOLD_PARTS:
+            return {f"{name}-part": newest(rows)}
+        stored = self.read_upserted(name, rows.schema, newest)
+        return {f"{name}-whole": newest(stored.unionByName(rows))}
+
     def commit(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
         """Write every output to a new folder, then record them; skip a committed batch."""
         if self.committed(batch_id):
@@ -67,4 +102,3 @@ class BatchLedger:
         (self.spark.createDataFrame(rows, "batch_id long, output string, folder string")
          .coalesce(1).write.mode("append").parquet(self.path))
         self._rows().extend(rows)
-

@@ -223,13 +223,32 @@ def test_incremental_merge_equals_latest_versions_and_resumes(spark, small_dir,
     from tablewright.plans import call_versions
     raw = load_table(spark, small_dir, "fire_calls")
     root = str(tmp_path / "merge")
-    partial = call_versions.merge_loads(spark, raw, root, loads_per_commit=200, max_commits=2)
-    assert partial.count() > 0
-    final = call_versions.merge_loads(spark, raw, root, loads_per_commit=200)
+    by_load = raw.withColumn("load", call_versions.load_key(raw))
+    days = [r["load"] for r in by_load.select("load").distinct().orderBy("load").collect()]
+    for done in (1, 2):  # each run stops after one load
+        state = call_versions.merge_loads(spark, raw, root, max_loads=1)
+        want = call_versions.latest_versions(by_load.where(F.col("load").isin(days[:done])).drop("load"))
+        assert state.exceptAll(want).count() == 0 and want.exceptAll(state).count() == 0
+    # The second commit wrote its own load's rows, not the state again.
+    parts = spark.read.parquet(f"{root}/_ledger").where("output = 'state-part' and batch_id = 1").first()["folder"]
+    assert spark.read.parquet(parts).count() == by_load.where(F.col("load") == days[1]).select("row_id").distinct().count()
+    final, want = call_versions.merge_loads(spark, raw, root), call_versions.latest_versions(raw)
+    assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
+    again = call_versions.merge_loads(spark, raw, root)
+    assert again.count() == want.count() and spark.read.parquet(f"{root}/_ledger").agg(F.max("batch_id")).first()[0] == 2
+
+
+def test_upserted_table_folds_its_parts(spark, small_dir, tmp_path, monkeypatch):
+    from tablewright.plans import call_versions
+    from tablewright.streaming import ledger as ledgers
+    monkeypatch.setattr(ledgers, "FOLD_PARTS", 2)
+    raw, root = load_table(spark, small_dir, "fire_calls"), str(tmp_path / "folded")
+    for loads in (100, 100, 100, None):
+        final = call_versions.merge_loads(spark, raw, root, max_loads=loads)
     want = call_versions.latest_versions(raw)
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
-    ledger = spark.read.parquet(f"{root}/ledger")
-    assert ledger.count() == ledger.select("load").distinct().count()
+    assert [r["output"] for r in spark.read.parquet(f"{root}/_ledger").where("output != 'loads'").orderBy("batch_id").collect()] == [
+        "state-part", "state-part", "state-whole", "state-part"]
 
 
 def test_file_inventory_lists_data_files(spark, small_dir, tmp_path):
