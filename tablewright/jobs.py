@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans import call_analytics as ca
-from tablewright.plans import (call_ingest, call_storage, call_versions, diamonds, event_dates, export_lines, flights,
+from tablewright.plans import (battalion_days, call_ingest, call_storage, call_versions, diamonds, event_dates, export_lines, flights,
                                models)
 from tablewright.plans import service_calls as sc
 from tablewright.session import run_dir, unique_name, use_wall_clock_utc
@@ -129,6 +129,19 @@ def fire_calls_incremental_merge(spark, data_dir):
     return call_versions.merge_loads(spark, _calls_raw(spark, data_dir), run_dir(spark, "fire_calls_incremental_merge"))
 
 
+def fire_calls_version_history(spark, data_dir):
+    """Every version of each unit response with its span of validity, kept as a table with all columns."""
+    name = f"{catalog.quote(_new_database(spark, 'versions'))}.fire_calls_history"
+    call_versions.version_history(_calls_raw(spark, data_dir)).write.format("parquet").saveAsTable(name)
+    return spark.table(name).select("row_id", "valid_from", "valid_to", "is_current", "call_type",
+                                    "call_final_disposition", "priority", "available_dttm")
+
+
+def battalion_day_summary_refresh(spark, data_dir):
+    """The daily summary per battalion after taking in all loads not seen yet."""
+    return battalion_days.refresh_battalion_days(spark, _calls_raw(spark, data_dir), run_dir(spark, "battalion_days"))
+
+
 # ---- audits and profiles ----------------------------------------------------------------
 
 def fire_calls_conversion_audit(spark, data_dir):
@@ -234,6 +247,16 @@ def transport_rate_by_call_type(spark, data_dir):
     return ca.transport_rate_by_call_type(_latest_clean(spark, data_dir))
 
 
+def unit_response_funnel(spark, data_dir):
+    """Share of responses that reach each stage, per call type."""
+    return ca.unit_response_funnel(_latest_clean(spark, data_dir))
+
+
+def neighbourhood_backfill(spark, data_dir):
+    """Neighbourhood of every unit response, missing ones taken from the same address."""
+    return ca.neighbourhood_backfill(_latest_clean(spark, data_dir))
+
+
 def hospital_turnaround_by_neighbourhood(spark, data_dir):
     """Minutes from transport to hospital arrival, per neighbourhood."""
     return ca.hospital_turnaround_by_neighbourhood(_latest_clean(spark, data_dir))
@@ -290,6 +313,19 @@ def fire_calls_question_run(spark, data_dir):
     return call_ingest.run_questions(spark, raw, _new_database(spark, "questions"))
 
 
+def loaded_table_questions(spark, data_dir):
+    """The eleven questions asked of the loaded table by its name, all answers in one frame."""
+    database = _new_database(spark, "calls")
+    call_ingest.ingest_calls(spark, _calls_raw(spark, data_dir), database, view=unique_name("fire_calls_raw"))
+    return call_ingest.ask_table(spark.table(f"{catalog.quote(database)}.fire_calls"))
+
+
+def ingest_csv_folder(spark, folder):
+    """A folder of headed CSV exports loaded into a new typed Parquet table, read back."""
+    use_wall_clock_utc(spark)
+    return call_ingest.ingest_csv(spark, folder, _new_database(spark, "calls"), view=unique_name("fire_calls_raw"))
+
+
 def calls_partitioned_write(spark, data_dir):
     """The cleaned calls written partitioned by call year and month, read back."""
     return call_storage.write_by_call_month(_calls(spark, data_dir), run_dir(spark, "calls_by_month"),
@@ -349,6 +385,11 @@ def diamond_price_quantiles_approx(spark, data_dir):
     return diamonds.price_quantiles_approx(_diamonds(spark, data_dir))
 
 
+def diamond_appraisal(spark, data_dir):
+    """Each listing's price against the average of comparable stones."""
+    return diamonds.appraisal(_diamonds(spark, data_dir))
+
+
 # ---- flights -----------------------------------------------------------------------------------
 
 def _flights(spark, data_dir):

@@ -388,6 +388,49 @@ SELECT call_type, COUNT(*)::BIGINT AS responses, COUNT(transport_ts)::BIGINT AS
 """
 
 
+def unit_response_funnel(latest: DataFrame) -> DataFrame:
+    """Per call type (NULL kept): responses, and the shares with a readable time of each stage."""
+    stages = ["dispatch", "on_scene", "transport", "hospital"]
+    return latest.groupBy("call_type").agg(
+        F.count("*").alias("responses"),
+        *[(F.count(f"{stage}_ts") / F.count("*")).alias(f"{stage}_share") for stage in stages])
+
+
+UNIT_RESPONSE_FUNNEL_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT call_type, COUNT(*)::BIGINT AS responses, COUNT(dispatch_ts) / COUNT(*) AS dispatch_share,
+  COUNT(on_scene_ts) / COUNT(*) AS on_scene_share, COUNT(transport_ts) / COUNT(*) AS transport_share,
+  COUNT(hospital_ts) / COUNT(*) AS hospital_share FROM lc GROUP BY 1
+"""
+
+
+def neighbourhood_backfill(latest: DataFrame) -> DataFrame:
+    """Each unit response with its neighbourhood, a missing one taken from its address.
+
+    The most frequent neighbourhood given at exactly that address fills the gap, the first in
+    binary order among equals. Without an address, or where none is given there, it stays NULL.
+    """
+    given = (latest.where(F.col("address").isNotNull() & F.col(NEIGHBOURHOOD).isNotNull())
+             .groupBy("address", NEIGHBOURHOOD).agg(F.count("*").alias("n")))
+    usual = given.groupBy("address").agg(
+        F.min(F.struct(-F.col("n"), F.col(NEIGHBOURHOOD).alias("name")))["name"].alias("usual"))
+    missing = F.col(NEIGHBOURHOOD).isNull()
+    return latest.select("row_id", "address", NEIGHBOURHOOD).join(usual, "address", "left").select(
+        "row_id", F.coalesce(NEIGHBOURHOOD, "usual").alias("neighbourhood"),
+        (missing & F.col("usual").isNotNull()).alias("was_filled"))
+
+
+NEIGHBOURHOOD_BACKFILL_SQL = f"""
+WITH latest AS ({FIRE_CALLS_LATEST_VERSIONS_SQL}),
+n AS (SELECT address, neighborhood, COUNT(*) AS n FROM latest
+      WHERE address IS NOT NULL AND neighborhood IS NOT NULL GROUP BY 1, 2),
+u AS (SELECT address, neighborhood AS usual FROM n
+      QUALIFY row_number() OVER (PARTITION BY address ORDER BY n DESC, neighborhood) = 1)
+SELECT row_id, COALESCE(neighborhood, usual) AS neighbourhood,
+  neighborhood IS NULL AND usual IS NOT NULL AS was_filled FROM latest LEFT JOIN u USING (address)
+"""
+
+
 def hospital_turnaround_by_neighbourhood(latest: DataFrame) -> DataFrame:
     """Per neighbourhood: transports timed at both ends, mean and max minutes to hospital."""
     minutes = minutes_between(F.col("transport_ts"), F.col("hospital_ts"))

@@ -9,6 +9,7 @@ every question's answer as a table named after the question.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tablewright.functions.temporal import CALL_DATE_FORMAT, parse_date
 from tablewright.plans import call_columns as cc
 from tablewright.plans import service_calls as sc
 from tablewright.sources import catalog
+from tablewright.sources.csv import read_csv_text
 
 
 def typed_rows(raw: DataFrame) -> DataFrame:
@@ -60,6 +62,40 @@ def ingest_calls(spark: SparkSession, raw: DataFrame, database: str, table: str
     return spark.table(name)
 
 
+def ingest_csv(spark: SparkSession, folder: str, database: str, **options) -> DataFrame:
+    """Load a folder of headed CSV exports into ``database.fire_calls`` and return the table's rows.
+
+    Columns are matched by caption; a missing or repeated caption is an error that names it.
+    Codes keep their leading zeros. ``options`` are those of ``ingest_calls``.
+    """
+    rows = read_csv_text(spark, folder)
+    missing = [h for h in cc.HEADERS if h not in rows.columns]
+    if missing:
+        raise ValueError("missing captions: " + ", ".join(missing))
+    return ingest_calls(spark, rows.select([catalog.quote(h) for h in cc.HEADERS]), database, **options)
+
+
+#: The column of an answer that holds its figure.
+_FIGURES = {"distinct_call_type_count", "call_type_count", "total_alarm_sum", "call_count",
+            "response_time_in_minutes", "max_delay_minutes"}
+
+
+def ask_table(calls: DataFrame) -> DataFrame:
+    """All eleven questions asked of the typed table, their answers in one frame.
+
+    One row per row of each answer: ``question``, ``keys`` (its columns as text, without times
+    and the figure) and ``value`` (the figure, NULL where the answer has none).
+    """
+    answers = []
+    for question, ask in sc.QUESTIONS.items():
+        answer = ask(sc.clean_calls(calls))
+        keys = [F.col(c).cast("string") for c, t in answer.dtypes if c not in _FIGURES and t != "timestamp"]
+        figure = next((F.col(c) for c in answer.columns if c in _FIGURES), F.lit(None))
+        answers.append(answer.select(F.lit(question).alias("question"), F.array(*keys).cast("array<string>").alias("keys"),
+                                     figure.cast("double").alias("value")))
+    return reduce(DataFrame.unionByName, answers)
+
+
 def reset_calls(spark: SparkSession, database: str, table: str = "fire_calls") -> None:
     """Drop the calls table, then its namespace (tables before their database)."""
     catalog.drop_table(spark, f"{catalog.quote(database)}.{catalog.quote(table)}")
@@ -105,3 +141,24 @@ FIRE_CALLS_INGEST_SQL = _ingest_sql()
 FIRE_CALLS_QUESTION_RUN_SQL = "\nUNION ALL\n".join(
     f"SELECT '{q}' AS question, COUNT(*)::BIGINT AS rows_written FROM ({getattr(sc, q.upper() + '_SQL')})"
     for q in sc.QUESTIONS)
+
+
+def _table_questions_sql() -> str:
+    keys = {
+        "distinct_call_types": "distinct_call_types", "calls_by_priority": "call_number::VARCHAR, original_priority",
+        "call_type_counts": "call_type", "calls_by_type_and_zip": "call_type, zip_code_of_incident",
+        "zip_neighbourhoods": "zip_code, neighbourhood", "distinct_call_years": "distinct_years::VARCHAR",
+        "calls_per_week": "week_number::VARCHAR", "longest_dispatch_delays": "call_number::VARCHAR",
+        "neighbourhood_max_delays": "neighbourhood",
+    }
+    figures = {
+        "call_type_cardinality": "distinct_call_type_count", "call_type_counts": "call_type_count",
+        "calls_by_type_and_zip": "call_type_count", "total_alarms": "total_alarm_sum", "calls_per_week": "call_count",
+        "longest_dispatch_delays": "response_time_in_minutes", "neighbourhood_max_delays": "max_delay_minutes",
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{q}' AS question, [{keys.get(q, '')}]::VARCHAR[] AS keys, {figures.get(q, 'NULL')}::DOUBLE AS value "
+        f"FROM ({getattr(sc, q.upper() + '_SQL')})" for q in sc.QUESTIONS)
+
+
+LOADED_TABLE_QUESTIONS_SQL = _table_questions_sql()

@@ -8,7 +8,7 @@ restartable current-state table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -58,7 +58,7 @@ def version_changes(raw: DataFrame) -> DataFrame:
     Exact repeats are dropped first; versions are ordered by their parsed ``data_as_of``
     and unparseable ones left out. The version stamps themselves are not compared.
     """
-    versions = dedup(raw)
+    versions = dedup(raw.repartition("row_id"))  # one shuffle serves both steps
     return consecutive_changes(
         versions, key="row_id", order=parse_version_time("data_as_of"), order_text="data_as_of",
         compare=_COMPARED, labels=[cc.HEADER_OF[c] for c in _COMPARED])
@@ -80,6 +80,29 @@ FROM p WHERE _rn > 1
 """
 
 
+def version_history(raw: DataFrame) -> DataFrame:
+    """Every version of a row_id with the time span in which it was valid.
+
+    Adds ``valid_from`` (its ``data_as_of`` time), ``valid_to`` (that of the next later version,
+    NULL for the newest) and ``is_current`` to the feed's columns. Repeats count once; versions
+    without a readable time are left out. The order of delivery does not matter.
+    """
+    dated = raw.withColumn("valid_from", parse_version_time("data_as_of")).where("valid_from is not null")
+    versions = dated.repartition("row_id").dropDuplicates(["row_id", "valid_from"])  # one shuffle serves both steps
+    following = F.lead("valid_from").over(Window.partitionBy("row_id").orderBy("valid_from"))
+    return versions.withColumn("valid_to", following).withColumn("is_current", F.col("valid_to").isNull())
+
+
+FIRE_CALLS_VERSION_HISTORY_SQL = f"""
+WITH t AS (SELECT DISTINCT row_id, {version_time_sql('data_as_of')} AS valid_from, call_type,
+             call_final_disposition, priority, available_dttm FROM fire_calls),
+s AS (SELECT *, lead(valid_from) OVER (PARTITION BY row_id ORDER BY valid_from) AS valid_to
+      FROM t WHERE valid_from IS NOT NULL)
+SELECT row_id, valid_from, valid_to, valid_to IS NULL AS is_current, call_type,
+  call_final_disposition, priority, available_dttm FROM s
+"""
+
+
 # ---- restartable merge of daily loads -------------------------------------------------
 
 def load_key(raw: DataFrame):
@@ -91,6 +114,19 @@ def load_key(raw: DataFrame):
     return F.coalesce(F.date_format(loaded, "yyyy-MM-dd"), F.lit("unparsed"))
 
 
+def pending_loads(ledger: BatchLedger, raw: DataFrame, max_loads: int | None = None) -> list[str]:
+    """The feed's loads that the ledger does not list as applied yet, oldest first."""
+    applied = ledger.read_all("loads", StructType([StructField("load", StringType())]))
+    pending = raw.select(load_key(raw).alias("load")).distinct().join(applied, "load", "left_anti").orderBy("load")
+    # One short key for each day of the feed; "unparsed" sorts after every date.
+    return [r["load"] for r in (pending if max_loads is None else pending.limit(max_loads)).collect()]
+
+
+def load_names(spark: SparkSession, loads: list[str]) -> DataFrame:
+    """The names of applied loads, as the ledger keeps them."""
+    return spark.createDataFrame([(load,) for load in loads], "load string").coalesce(1)
+
+
 def merge_loads(spark: SparkSession, raw: DataFrame, root: str, max_loads: int | None = None) -> DataFrame:
     """Apply the feed's loads, oldest first, to a current-state table under ``root``.
 
@@ -101,12 +137,8 @@ def merge_loads(spark: SparkSession, raw: DataFrame, root: str, max_loads: int |
     Returns the state table as read back from storage.
     """
     ledger = BatchLedger(spark, root)
-    applied = ledger.read_all("loads", StructType([StructField("load", StringType())]))
-    pending = raw.select(load_key(raw).alias("load")).distinct().join(applied, "load", "left_anti").orderBy("load")
-    # One short key for each day of the feed; "unparsed" sorts after every date.
-    loads = [r["load"] for r in (pending if max_loads is None else pending.limit(max_loads)).collect()]
+    loads = pending_loads(ledger, raw, max_loads)
     if loads:
         rows = raw.where(load_key(raw).isin(loads))
-        names = spark.createDataFrame([(load,) for load in loads], "load string").coalesce(1)
-        ledger.commit(ledger.next_batch(), {**ledger.upsert("state", rows, latest_versions), "loads": names})
+        ledger.commit(ledger.next_batch(), {**ledger.upsert("state", rows, latest_versions), "loads": load_names(spark, loads)})
     return ledger.read_upserted("state", raw.schema, latest_versions)

@@ -85,3 +85,35 @@ def price_quantiles_approx(diamonds: DataFrame, accuracy: int = 10000) -> DataFr
             .agg(F.count("*").alias("priced"), q.alias("q"))
             .select("cut", "priced", F.col("q")[0].cast("int").alias("p25"),
                     F.col("q")[1].cast("int").alias("p50"), F.col("q")[2].cast("int").alias("p75")))
+
+
+def appraisal(diamonds: DataFrame) -> DataFrame:
+    """Each priced listing's price against the mean price of comparable stones.
+
+    Comparable are the other priced listings with the same cut, clarity and colour grade and a
+    weight at most 0.05 carat away. Weights are whole hundredths, so each weight's total goes to
+    the eleven weights it counts for; no pair of listings is ever formed.
+    """
+    priced = diamonds.where("price is not null").select(
+        "listing_id", "price", "cut", "clarity", normalised_grade("color").alias("grade"),
+        F.round(F.round("carat", 2) * 100).cast("int").alias("weight"))
+    kind = ["cut", "clarity", "grade", "weight"]
+    totals = priced.groupBy(*kind).agg(F.count("*").alias("n"), F.sum("price").alias("total"))
+    around = (totals.withColumn("weight", F.explode(F.sequence(F.col("weight") - 5, F.col("weight") + 5)))
+              .groupBy(*kind).agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+    others = F.coalesce(F.col("n") - 1, F.lit(0))  # the listing itself does not count
+    mean = F.when(others > 0, (F.col("total") - F.col("price")) / others)
+    return priced.join(around, kind, "left").select(
+        "listing_id", "price", others.alias("comparables"), mean.alias("avg_comparable_price"),
+        (F.col("price") / mean).alias("price_ratio"))
+
+
+DIAMOND_APPRAISAL_SQL = """
+WITH p AS (SELECT listing_id, price, cut, clarity, upper(trim(color)) AS grade,
+             CAST(round(carat * 100) AS INTEGER) AS w FROM diamonds WHERE price IS NOT NULL)
+SELECT a.listing_id, a.price, COUNT(b.listing_id)::BIGINT AS comparables, AVG(b.price) AS avg_comparable_price,
+  a.price / AVG(b.price) AS price_ratio
+FROM p a LEFT JOIN p b ON a.cut = b.cut AND a.clarity = b.clarity AND a.grade = b.grade
+  AND b.w BETWEEN a.w - 5 AND a.w + 5 AND a.listing_id <> b.listing_id
+GROUP BY a.listing_id, a.price
+"""

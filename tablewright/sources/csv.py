@@ -34,8 +34,28 @@ def read_csv_sampled(spark: SparkSession, path: str, sampling_ratio: float) -> D
     Sampling saves parsing during inference, not reading. Values the inferred type
     cannot hold read as NULL; an empty sample types every column as text.
     """
-    return (spark.read.format("csv").option("header", "true").option("inferSchema", "true")
-            .option("samplingRatio", str(sampling_ratio)).load(path))
+    return read_csv(spark, path, samplingRatio=str(sampling_ratio))
+
+
+#: Stands for an empty field while reading, so that a quoted empty text stays a text.
+_NO_VALUE = "\ue000no value\ue000"
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV files with every value as its exact text; an empty field is NULL.
+
+    Quotes inside quoted fields are doubled. Spaces, backslashes, quoted line breaks and quoted
+    empty texts survive. A field may span lines, so each file is read by one task. A repeated
+    caption is an error that names it, and so is a file whose header differs from the first one's.
+    """
+    options = {"quote": '"', "escape": '"', "multiLine": True, "nullValue": _NO_VALUE, "emptyValue": "",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    header = spark.read.csv(path, **options).first()
+    captions = [] if header is None else list(header)
+    repeated = sorted({str(c) for c in captions if captions.count(c) > 1})
+    if repeated:
+        raise ValueError("repeated captions: " + ", ".join(repeated))
+    return spark.read.csv(path, header=True, enforceSchema=False, **options)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:

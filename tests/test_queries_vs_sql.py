@@ -3,6 +3,7 @@
 import pytest
 
 from tablewright import jobs
+from tablewright.plans import battalion_days as bd
 from tablewright.plans import call_analytics as ca
 from tablewright.plans import call_ingest as ci
 from tablewright.plans import call_storage as cs
@@ -74,6 +75,12 @@ CASES = [
     (jobs.flights_partitioned_write, fl.FLIGHTS_PARTITIONED_WRITE_SQL),
     (jobs.event_date_conversion, ev.EVENT_DATE_CONVERSION_SQL),
     (jobs.event_dates_rejects, ev.EVENT_DATES_REJECTS_SQL),
+    (jobs.fire_calls_version_history, cv.FIRE_CALLS_VERSION_HISTORY_SQL),
+    (jobs.battalion_day_summary_refresh, bd.BATTALION_DAYS_SQL),
+    (jobs.unit_response_funnel, ca.UNIT_RESPONSE_FUNNEL_SQL),
+    (jobs.neighbourhood_backfill, ca.NEIGHBOURHOOD_BACKFILL_SQL),
+    (jobs.loaded_table_questions, ci.LOADED_TABLE_QUESTIONS_SQL),
+    (jobs.diamond_appraisal, dm.DIAMOND_APPRAISAL_SQL),
     (jobs.call_volume_forecast, md.CALL_VOLUME_FORECAST_SQL),
 ]
 
