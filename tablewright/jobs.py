@@ -463,7 +463,7 @@ def transport_likelihood_model(spark, data_dir):
 
 def flight_delay_model(spark, data_dir):
     """Late-arrival probability of held-out flights."""
-    return models.flight_delay_model(_flights(spark, data_dir))
+    return models.flight_delay_model(load_table(spark, data_dir, "flight_punctuality"))
 
 
 def call_location_clusters(spark, data_dir):

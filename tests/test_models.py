@@ -24,10 +24,10 @@ def test_transport_model_auc(spark, medium_dir):
     assert models.area_under_roc(joined, "y", "transport_probability") >= 0.75
 
 
-def test_flight_delay_model_scores_held_out_flights(spark, small_dir):
-    scored = jobs.flight_delay_model(spark, small_dir)
-    assert scored.count() > 0
-    assert scored.where(F.col("late_probability").isNull()).count() == 0
+def test_flight_delay_model_ranks_held_out_flights(spark, medium_dir):
+    scored = jobs.flight_delay_model(spark, medium_dir).cache()
+    assert scored.where("late_probability is null").isEmpty()
+    assert models.area_under_roc(scored, "arrived_late", "late_probability") >= 0.65
 
 
 def test_clusters_cover_located_calls(spark, small_dir):
@@ -42,3 +42,14 @@ def test_forecast_spans_the_horizon(spark, small_dir):
     per_battalion = forecast.groupBy("battalion").count().collect()
     assert per_battalion and all(r["count"] == 28 for r in per_battalion)
     assert forecast.where(F.col("forecast_calls") < 0).count() == 0
+
+
+def test_forecast_meets_the_held_out_weeks(spark, medium_dir):
+    calls = jobs._calls(spark, medium_dir).select("call_number", "battalion", "call_date").distinct().cache()
+    start = calls.select(F.date_sub(F.max("call_date"), 28)).first()[0]
+    past, future = calls.where(F.col("call_date") <= start), calls.where(F.col("call_date") > start)
+    forecast = models.call_volume_forecast(past).cache()
+    actual = future.groupBy("battalion", F.col("call_date").alias("forecast_date")).agg(F.count_distinct("call_number").alias("n"))
+    compared = forecast.join(actual, ["battalion", "forecast_date"], "left").fillna(0, ["n"])
+    total, forecast_total = compared.agg(F.sum("n"), F.sum("forecast_calls")).first()
+    assert abs(forecast_total - total) <= 0.25 * total
