@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -53,8 +54,8 @@ class PieceCodec:
         else:
             self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self.endings = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.endings.add_word(piece, piece)
+        for piece, i in self.ids.items():
+            self.endings.add_word(piece, (i, len(piece)))
         self.endings.make_automaton()
         self.halves = Remembered(lambda piece: self._merged(piece, parts_left=2))
         self.follows = Remembered(self._follows)
@@ -73,13 +74,21 @@ class PieceCodec:
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
-    def _follows(self, pair: tuple[str, str]) -> bool:
+    def _alone(self, char: str) -> int:
+        """The id of a character that no longer piece covers; below zero if it is no piece itself."""
+        return self.ids.get(char, ~ord(char))
+
+    def _length(self, piece: int) -> int:
+        return len(self.pieces[piece]) if piece >= 0 else 1
+
+    def _follows(self, pair: int) -> bool:
         """Whether merging leaves two neighbouring pieces as they are.
 
         It looks back through the merges that made the two, the latest first. At each moment
         the two symbols at the seam must not have had a better merge than the one that came next.
         """
-        left, right = pair
+        before, piece = divmod(pair, len(self.pieces))
+        left, right = self.pieces[before] if before >= 0 else chr(~before), self.pieces[piece]
         if SPACE * 2 in left + right:  # runs of spaces have equal scores, so their order is played through
             return self._merged(left + right) == [left, right]
         ids, scores = self.ids, self.scores
@@ -98,18 +107,18 @@ class PieceCodec:
 
     def search(self, text: str) -> Iterator[int]:
         """The ids of a text whose spaces are marked, handed out as they become final."""
-        follows, longest = self.follows, self.longest
-        last = [""]  # last[k]: the piece that ends at position done + k
+        follows, longest, vocabulary = self.follows, self.longest, len(self.pieces)
+        last = [None]  # last[k]: the id of the piece that ends at position done + k
         done = settled = 0
-        for end, piece in self.endings.iter(text):  # at each position the longest piece comes first
+        for end, (piece, length) in self.endings.iter(text):  # at each position the longest piece comes first
             if end < settled:
                 continue
             while settled < end:  # characters that are no piece stand alone
-                last.append(text[settled])
+                last.append(self._alone(text[settled]))
                 settled += 1
             here = end + 1 - done
-            before = last[here - len(piece)]
-            if before and not follows[before, piece]:
+            before = last[here - length]
+            if before is not None and not follows[before * vocabulary + piece]:  # one number is a cheap key
                 continue
             last.append(piece)
             settled += 1
@@ -118,22 +127,22 @@ class PieceCodec:
                 while len(alive) > 1:  # step back from the furthest position until all meet
                     k = max(alive)
                     alive.remove(k)
-                    alive.add(k - len(last[k]))
+                    alive.add(k - self._length(last[k]))
                 meet = alive.pop()
                 yield from self._path(last, meet)
                 last, done = last[meet:], done + meet
-        last += text[settled:]
+        last += map(self._alone, text[settled:])
         yield from self._path(last, len(last) - 1)
 
-    def _path(self, last: list[str], end: int) -> list[int]:
+    def _path(self, last: list[int], end: int) -> list[int]:
         path = []
         while end > 0:
             piece = last[end]
-            end -= len(piece)
-            if piece in self.ids:
-                path.append(self.ids[piece])
+            if piece >= 0:
+                path.append(piece)
             else:
-                path += [self.byte_ids[b] for b in reversed(piece.encode())]
+                path += [self.byte_ids[b] for b in reversed(chr(~piece).encode())]
+            end -= self._length(piece)
         return path[::-1]
 
     def encode(self, text: str) -> list[int]:
@@ -147,6 +156,12 @@ class PieceCodec:
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def codec_of(model: bytes) -> PieceCodec:
+    """The codec of a model file's content; a worker's later tasks find the words that earlier ones met."""
+    return PieceCodec(model)
+
+
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``ids``, the pieces of each whole ``text``, and ``exact``, whether they decode to it.
 
@@ -159,7 +174,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
 
     @F.pandas_udf("ids array<int>, exact boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = PieceCodec(model.value)
+        codec = codec_of(model.value)
         for texts in batches:
             ids = [None if t is None else codec.encode(t) for t in texts]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
@@ -176,7 +191,7 @@ def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(model.value)
+        codec = codec_of(model.value)
         for rows in batches:
             yield pd.Series([None if ids is None else codec.decode(ids) for ids in rows], dtype=object)
 
