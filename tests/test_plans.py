@@ -31,7 +31,7 @@ def test_no_python_in_plan(spark, small_dir, job):
 
 def test_latest_versions_aggregates_partially(spark, small_dir):
     plan = plan_of(jobs.fire_calls_latest_versions(spark, small_dir))
-    assert "partial_max_by" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
+    assert "partial_max_by" in plan
     assert "Window" not in plan
 
 
