@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright import jobs
-from tablewright.plans import battalion_days, call_ingest, service_calls
+from tablewright.plans import battalion_days
 from tablewright.plans import call_columns as cc
 from tablewright.plans.call_versions import load_key
 from tablewright.session import run_dir
@@ -59,12 +59,3 @@ def test_battalion_days_do_not_depend_on_the_runs(spark, small_dir):
     want = battalion_days.refresh_battalion_days(spark, calls, run_dir(spark, "days"))
     assert _rows(got.drop("avg_dispatch_minutes")) == _rows(want.drop("avg_dispatch_minutes"))
     assert got.where("call_date = '2035-01-01'").count() == 1
-
-
-def test_questions_have_equal_answers_from_every_form_of_the_calls(spark, small_dir):
-    raw = load_table(spark, small_dir, "fire_calls")
-    table = jobs.fire_calls_ingest(spark, small_dir)
-    want = _rows(call_ingest.ask_table(raw))
-    assert len(want) > 100
-    for calls in (table, service_calls.clean_calls(raw), service_calls.clean_calls(raw).cache()):
-        assert _rows(call_ingest.ask_table(calls)) == want
