@@ -125,8 +125,8 @@ def version_changes(spark, data_dir):
 
 
 def fire_calls_incremental_merge(spark, data_dir):
-    """Daily loads merged oldest first into a restartable current-state table."""
-    return call_versions.merge_loads(spark, _calls_raw(spark, data_dir), run_dir(spark, "fire_calls_incremental_merge"))
+    """Daily loads merged oldest first, a commit for each, into a restartable current-state table."""
+    return call_versions.merge_load_by_load(spark, _calls_raw(spark, data_dir), run_dir(spark, "fire_calls_incremental_merge"))
 
 
 def fire_calls_version_history(spark, data_dir):

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[Column], whole_rows: bool = True) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` tuple.
+def latest_per_key(df: DataFrame, key: str | list[str], order: Sequence[Column], whole_rows: bool = True) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``order`` tuple. Several key columns need ``whole_rows``.
 
     ``order`` must rank the distinct versions of a key totally (rows that tie on it are
     identical copies). Planned as an aggregation with ``max_by``: partial aggregation

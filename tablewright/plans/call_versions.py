@@ -8,6 +8,8 @@ restartable current-state table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -142,3 +144,23 @@ def merge_loads(spark: SparkSession, raw: DataFrame, root: str, max_loads: int |
         rows = raw.where(load_key(raw).isin(loads))
         ledger.commit(ledger.next_batch(), {**ledger.upsert("state", rows, latest_versions), "loads": load_names(spark, loads)})
     return ledger.read_upserted("state", raw.schema, latest_versions)
+
+
+def merge_load_by_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Like ``merge_loads``, but with a commit of its own for every load.
+
+    So the state table is current after each load, and a run that stops midway keeps all loads
+    up to there. The pending rows are first split into one folder for each load, which holds the
+    newest versions within it. A commit then takes in its load's folder and reads no others.
+    """
+    ledger = BatchLedger(spark, root)
+    loads = pending_loads(ledger, raw)
+    if loads:
+        split = f"{ledger.root}/split-{uuid.uuid4().hex[:8]}"
+        rows = raw.withColumn("_load", load_key(raw)).where(F.col("_load").isin(loads))
+        newest = latest_per_key(rows, ["_load", "row_id"], [parse_version_time("data_as_of"), F.col("data_as_of")])
+        newest.withColumn("load", F.col("_load")).repartition("_load").write.partitionBy("_load").parquet(split)
+        for load in loads:
+            folder = f"{split}/_load={load}"  # its rows name their load, so it also records that the load is applied
+            ledger.commit(ledger.next_batch(), {**ledger.upsert_folder("state", folder, raw.schema, latest_versions), "loads": folder})
+    return ledger.read_upserted("state", raw.schema, latest_versions)

@@ -14,6 +14,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -89,16 +91,39 @@ class BatchLedger:
         stored = self.read_upserted(name, rows.schema, newest)
         return {f"{name}-whole": newest(stored.unionByName(rows))}
 
-    def commit(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
-        """Write every output to a new folder, then record them; skip a committed batch."""
+    def upsert_folder(self, name: str, folder: str, schema: StructType, newest: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame | str]:
+        """Like ``upsert``, for rows that ``folder`` holds already, each key once."""
+        if len(self._parts(name)) < FOLD_PARTS:
+            return {f"{name}-part": folder}
+        return self.upsert(name, self.spark.read.schema(schema).parquet(folder), newest)
+
+    def commit(self, batch_id: int, outputs: dict[str, DataFrame | str]) -> None:
+        """Write every output to a new folder, then record them; skip a committed batch.
+
+        An output given as a path is a folder written before, and is only recorded.
+        """
         if self.committed(batch_id):
             return
         attempt = uuid.uuid4().hex[:8]
         rows = []
-        for name, df in outputs.items():
-            folder = f"{self.root}/{name}/b{batch_id:09d}-{attempt}"
-            df.write.mode("errorifexists").parquet(folder)
+        for name, out in outputs.items():
+            folder = out
+            if not isinstance(out, str):
+                folder = f"{self.root}/{name}/b{batch_id:09d}-{attempt}"
+                out.write.mode("errorifexists").parquet(folder)
             rows.append((batch_id, name, folder))
-        (self.spark.createDataFrame(rows, "batch_id long, output string, folder string")
-         .coalesce(1).write.mode("append").parquet(self.path))
+        self._record(rows, f"b{batch_id:09d}-{attempt}.parquet")
         self._rows().extend(rows)
+
+    def _record(self, rows: list[tuple[int, str, str]], file: str) -> None:
+        """Add a file with these rows to the ledger, without a Spark job for so few; a rename makes it visible at once."""
+        table = pa.table(dict(zip(("batch_id", "output", "folder"), map(list, zip(*rows)))))
+        pq.write_table(table, buffer := pa.BufferOutputStream())
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        hidden, final = (jvm.org.apache.hadoop.fs.Path(f"{self.path}/{x}") for x in (f"_{file}", file))
+        files = final.getFileSystem(conf)
+        stream = files.create(hidden, False)
+        stream.write(buffer.getvalue().to_pybytes())
+        stream.close()
+        if not files.rename(hidden, final):
+            raise OSError(f"could not record {file} in {self.path}")

@@ -238,6 +238,35 @@ def test_incremental_merge_equals_latest_versions_and_resumes(spark, small_dir,
     assert again.count() == want.count() and spark.read.parquet(f"{root}/_ledger").agg(F.max("batch_id")).first()[0] == 2
 
 
+def test_merge_job_commits_every_load_and_resumes_midway(spark, small_dir, tmp_path, monkeypatch):
+    from tablewright.plans import call_versions
+    from tablewright.streaming import ledger as ledgers
+    raw = load_table(spark, small_dir, "fire_calls")
+    raw = raw.withColumn("load", call_versions.load_key(raw))
+    days = [r["load"] for r in raw.select("load").distinct().orderBy("load").limit(40).collect()]
+    feed, root = raw.where(F.col("load").isin(days)).drop("load"), str(tmp_path / "merge")
+    monkeypatch.setattr(jobs, "_calls_raw", lambda *_: feed)
+    monkeypatch.setattr(jobs, "run_dir", lambda *_: root)
+    commit = ledgers.BatchLedger.commit
+
+    def stops(self, batch_id, outputs):
+        if batch_id == 35:
+            raise InterruptedError
+        commit(self, batch_id, outputs)
+
+    monkeypatch.setattr(ledgers.BatchLedger, "commit", stops)
+    with pytest.raises(InterruptedError):
+        jobs.fire_calls_incremental_merge(spark, small_dir)
+    monkeypatch.setattr(ledgers.BatchLedger, "commit", commit)
+    stored = ledgers.BatchLedger(spark, root).read_upserted("state", feed.schema, call_versions.latest_versions)
+    want = call_versions.latest_versions(raw.where(F.col("load").isin(days[:35])).drop("load"))
+    assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
+    final, want = jobs.fire_calls_incremental_merge(spark, small_dir), call_versions.latest_versions(feed)
+    assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
+    # Every load was recorded once, in a commit of its own.
+    assert spark.read.parquet(f"{root}/_ledger").where("output = 'loads'").select("batch_id").distinct().count() == 40
+
+
 def test_upserted_table_folds_its_parts(spark, small_dir, tmp_path, monkeypatch):
     from tablewright.plans import call_versions
     from tablewright.streaming import ledger as ledgers
