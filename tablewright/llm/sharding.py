@@ -18,9 +18,21 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: The fewest cells of a ring, and the virtual nodes of each shard.
 CELLS, VIRTUAL_NODES = 4096, 64
 
 
+def ring_cells(shards: int, virtual_nodes: int = VIRTUAL_NODES) -> int:
+    """Cells for so many shards: CELLS, doubled until each virtual node has four.
+
+    Fibonacci hashing keeps n nodes at least 0.44 / n of the ring apart, so no two share a cell.
+    """
+    cells = CELLS
+    while cells < 4 * shards * virtual_nodes:
+        cells *= 2
+    return cells
+
+
 def ring_owners(shards: int, cells: int = CELLS, virtual_nodes: int = VIRTUAL_NODES) -> list[int]:
     """The shard that owns each cell. A shard's virtual nodes do not depend on the number of shards."""
     nodes: dict[int, int] = {}
@@ -60,10 +72,12 @@ def walk_ring(rows_in: dict[int, int], shards: int, slack: float, owners: list[i
             filled[shard] += cut - first
             if cut < end:
                 waiting.insert(0, (home, cut, end))
+    if waiting:
+        raise ValueError(f"{sum(end - first for _, first, end in waiting)} rows found no shard: some shards own no cell")
     return ranges
 
 
-def assign_shards(rows: DataFrame, shards: int, slack: float = 0.0, cells: int = CELLS) -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, slack: float = 0.0) -> DataFrame:
     """Give every row a ``shard`` from 0 on and a ``slot``, gapless from 0 within its shard.
 
     With no ``slack`` the shards' row counts differ by one at most; with more, a shard may hold
@@ -75,9 +89,12 @@ def assign_shards(rows: DataFrame, shards: int, slack: float = 0.0, cells: int =
     """
     names = [c for c in rows.columns if c not in ("shard", "slot")]
     columns = [F.col(f"`{c}`") for c in names]
-    point = F.xxhash64(*columns)
+    point, cells = F.xxhash64(*columns), ring_cells(shards)
+    # More cells divide each of the first ones, so rows keep their place on the ring when it grows.
+    cell = (F.pmod(F.shiftrightunsigned(point, 13), F.lit(CELLS)) * (cells // CELLS)
+            + F.pmod(F.shiftrightunsigned(point, 25), F.lit(cells // CELLS)))
     groups = (rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-              .withColumns({"_point": point, "_cell": F.pmod(F.shiftrightunsigned(point, 13), F.lit(cells)).cast("int")}))
+              .withColumns({"_point": point, "_cell": cell.cast("int")}))
     counts = {r._cell: r.n for r in groups.groupBy("_cell").agg(F.sum("_copies").alias("n")).collect()}
     dealt = walk_ring(counts, shards, slack, ring_owners(shards, cells))
 
@@ -86,7 +103,7 @@ def assign_shards(rows: DataFrame, shards: int, slack: float = 0.0, cells: int =
               .withColumnsRenamed({"cell": "_cell", "first": "_first", "end": "_end", "slot": "_slot"}))
     order = Window.partitionBy("_cell").orderBy("_point", *columns)
     placed = groups.withColumn("_until", F.sum("_copies").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    # The ranges are a few for each of the fixed number of cells, so they fit every task.
+    # The ranges are a few for each cell, whatever the number of rows, so they fit every task.
     here = F.greatest("_first", F.col("_until") - F.col("_copies"))
     return (placed.join(F.broadcast(ranges), "_cell").withColumn("_from", here).withColumn("_to", F.least("_end", "_until"))
             .where("_from < _to")

@@ -86,6 +86,14 @@ def test_shards_are_balanced_and_stable(spark):
     assert sharding.assign_shards(rows.where("false"), 7).count() == 0
 
 
+def test_many_shards_take_every_row(spark):
+    got = sharding.assign_shards(spark.range(20000), 128).toPandas()
+    sizes = got.groupby("shard").size()
+    assert sorted(got["id"]) == list(range(20000)) and len(sizes) == 128 and sizes.max() - sizes.min() <= 1
+    with pytest.raises(ValueError, match="no shard"):
+        sharding.walk_ring({0: 10}, 2, 0.0, [0, 0])
+
+
 def test_vector_links_match_brute_force(spark):
     r = np.random.default_rng(3)
     base = r.standard_normal((40, 16))
