@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import quality, toxicity
+from tablewright.llm.collocations import mine_collocations
 from tablewright.llm.decontamination import mark_contamination
 from tablewright.llm.embedding_dedup import link_vectors
 from tablewright.llm.labelled import id_remainder, labelled_sample
 from tablewright.llm.language_id import identify_language, language_profiles
 from tablewright.llm.near_dedup import near_duplicates
+from tablewright.llm.personal_data import KINDS, find_personal_data
 from tablewright.llm.sentencepiece_codec import encode_texts
 from tablewright.llm.sharding import assign_shards, text_bytes
+from tablewright.llm.token_alignment import align_tokens
 from tablewright.llm.warc_archive import read_archive, write_archive
 from tablewright.session import run_dir
 from tablewright.sources.tables import load_table
@@ -94,5 +97,29 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(toxicity.score_toxicity(docs, toxicity.fit_toxicity(sample)))
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level tokenizer's tokens and a piece model's match in every document."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of what has a fixed form, and all spans."""
+    def written(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = find_personal_data(load_table(spark, data_dir, "documents"))
+    kinds = F.col("base.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_collocations(load_table(spark, data_dir, "documents"))
+
+
 def _scores(scored: DataFrame) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
