@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ CONFIDENCE = 6.0
 BLOCK = 1024
 
 
+@lru_cache(maxsize=4)
 def rotations(dims: int, bits: int) -> np.ndarray:
     """Enough random rotations for so many code bits, one below the other; the same in every run."""
     random = np.random.default_rng(dims)

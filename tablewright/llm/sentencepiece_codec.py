@@ -4,7 +4,9 @@ The search walks over the text once. For every position it keeps the one piece t
 the best segmentation of the text so far, as a backpointer. A piece has a longest length,
 so only the last few positions can still be extended; as soon as their paths all run
 through one boundary, the ids before it are final, are handed out, and are forgotten.
-Memory therefore does not grow with the text.
+Words are searched on their own, and the ids of short ones are remembered, so these commits
+matter for long runs without a space. Texts are taken in stretches; of a whole text only its
+ids are held, as 32-bit numbers.
 
 The models read here were made by byte-pair merging, where the best segmentation is the one
 that the merges arrive at. Exactly one piece at each position satisfies that: the one that
@@ -19,6 +21,7 @@ from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -29,6 +32,8 @@ from tablewright.llm.caching import Remembered
 SPACE = "▁"
 #: Characters after which a search looks for a common boundary.
 COMMIT_EVERY = 256
+#: Characters that are split into words at a time, and after which a task hands its rows out.
+STRETCH = 500_000
 _PROBE = " Ab  c\nﬁ é\U0001f600 the end."
 
 
@@ -50,8 +55,9 @@ class PieceCodec:
             self.raw[i] = bytes([b])
         # No piece has a space after another character or a line break, so words are independent.
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids):
-            self.words = re.compile(r"(?s).+")
+            self.words, self.gap = re.compile(r"(?s).+"), re.compile(r"(?!)")
         else:
+            self.gap = re.compile(f"(?<=[^ {SPACE}]) ")
             self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self.endings = ahocorasick.Automaton()
         for piece, i in self.ids.items():
@@ -145,12 +151,20 @@ class PieceCodec:
             end -= self._length(piece)
         return path[::-1]
 
+    def stretches(self, text: str) -> Iterator[tuple[np.ndarray, bool]]:
+        """The ids of a text, for a stretch of it at a time, and whether they decode to the stretch."""
+        at, marked = 0, f" {text}" if text else ""
+        while at < len(marked):
+            gap = self.gap.search(marked, at + STRETCH)
+            part = marked[at:gap.start() if gap else None]
+            words = self.words.findall(part.replace(" ", SPACE))
+            # Words come again and again; only very long ones are not worth remembering.
+            ids = np.fromiter(chain.from_iterable([self.known[w] if len(w) < COMMIT_EVERY else self.search(w) for w in words]), np.int32)
+            yield ids, b"".join(map(self.raw.__getitem__, ids.tolist())) == part.encode()
+            at += len(part)
+
     def encode(self, text: str) -> list[int]:
-        if not text:
-            return []
-        words = self.words.findall(SPACE + text.replace(" ", SPACE))
-        # Words come again and again; only very long ones are not worth remembering.
-        return list(chain.from_iterable([self.known[w] if len(w) < COMMIT_EVERY else self.search(w) for w in words]))
+        return list(chain.from_iterable(ids.tolist() for ids, _ in self.stretches(text)))
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -176,9 +190,14 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = codec_of(model.value)
         for texts in batches:
-            ids = [None if t is None else codec.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                                "exact": [i is not None and codec.decode(i) == t for i, t in zip(ids, texts)]})
+            rows, size = [], 0
+            for k, text in enumerate(texts, 1):
+                ids, exact = zip((np.zeros(0, np.int32), True), *codec.stretches(text or ""))
+                rows.append((None, False) if text is None else (np.concatenate(ids), all(exact)))
+                size += len(text or "")
+                if size >= STRETCH or k == len(texts):
+                    yield pd.DataFrame({"ids": pd.Series([i for i, _ in rows], dtype=object), "exact": [e for _, e in rows]})
+                    rows, size = [], 0
 
     return (docs.withColumn("_encoded", encode("text"))
             .withColumns({"ids": F.col("_encoded.ids"), "exact": F.col("_encoded.exact")}).drop("_encoded"))
