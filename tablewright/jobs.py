@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans import call_analytics as ca
-from tablewright.plans import (battalion_days, call_ingest, call_storage, call_versions, diamonds, event_dates, export_lines, flights,
-                               models)
+from tablewright.plans import (airport_reach as reach, battalion_days, call_ingest, call_storage, call_summaries, call_versions, diamonds,
+                               event_dates, export_lines, flights, models, unit_shifts as shifts)
 from tablewright.plans import service_calls as sc
 from tablewright.session import run_dir, unique_name, use_wall_clock_utc
 from tablewright.sources import catalog
@@ -287,6 +287,22 @@ def unit_concurrency_peak(spark, data_dir):
     return ca.unit_concurrency_peak(_latest_clean(spark, data_dir))
 
 
+def unit_shifts(spark, data_dir):
+    """Each unit's shifts, with responses and time at work."""
+    return shifts.unit_shifts(_latest_clean(spark, data_dir))
+
+
+def call_subtotals(spark, data_dir):
+    """Calls and responses by year, battalion and call type group, with all subtotals."""
+    return call_summaries.call_subtotals(_latest_clean(spark, data_dir))
+
+
+def addresses_served_by_period(spark, data_dir):
+    """Approximate distinct addresses in any span of months, from saved daily sketches."""
+    sketches = call_summaries.save_address_sketches(_calls(spark, data_dir), f"{run_dir(spark, 'address-sketches')}/days")
+    return call_summaries.addresses_by_span(sketches)
+
+
 def related_call_groups(spark, data_dir):
     """Connected groups of calls sharing an incident or a nearby reception at one address."""
     return ca.related_call_groups(_calls_raw(spark, data_dir))
@@ -479,3 +495,8 @@ def call_volume_forecast(spark, data_dir):
 def view_call_type_counts(spark, data_dir):
     """Call type counts in SQL over a global view of the raw export rows (NULL type kept, count 0)."""
     return sc.view_call_type_counts(spark, _calls_raw(spark, data_dir), unique_name("fd_service_calls"))
+
+
+def airport_reach(spark, data_dir):
+    """Fewest flights and shortest distance to every airport from the busiest one."""
+    return reach.airport_reach(load_table(spark, data_dir, "flights"))

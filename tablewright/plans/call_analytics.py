@@ -32,7 +32,7 @@ def latest_clean(raw: DataFrame) -> DataFrame:
 
 
 # A DuckDB view of the newest versions, cleaned, for the statements below.
-_LATEST_CTE = f"""latest AS ({FIRE_CALLS_LATEST_VERSIONS_SQL}),
+LATEST_CALLS_SQL = f"""latest AS ({FIRE_CALLS_LATEST_VERSIONS_SQL}),
 lc AS (SELECT *, {date_sql('call_date')} AS call_dt,
   {time_sql('received_dttm')} AS received_ts, {time_sql('dispatch_dttm')} AS dispatch_ts,
   {time_sql('response_dttm')} AS response_ts, {time_sql('on_scene_dttm')} AS on_scene_ts,
@@ -308,7 +308,7 @@ def dispatch_delay_median_by_battalion(latest: DataFrame) -> DataFrame:
 
 
 DISPATCH_DELAY_MEDIAN_BY_BATTALION_SQL = f"""
-WITH {_LATEST_CTE},
+WITH {LATEST_CALLS_SQL},
 d AS (SELECT battalion, received_ts, {epoch_sql('dispatch_ts')} - {epoch_sql('received_ts')} AS delay
       FROM lc WHERE battalion IS NOT NULL AND received_ts IS NOT NULL AND dispatch_ts IS NOT NULL)
 SELECT battalion, CAST(year(received_ts) AS INTEGER) AS year, COUNT(*)::BIGINT AS responses,
@@ -335,7 +335,7 @@ def dispatch_delay_outliers(latest: DataFrame, sigmas: float = 3.0) -> DataFrame
 
 
 DISPATCH_DELAY_OUTLIERS_SQL = f"""
-WITH {_LATEST_CTE},
+WITH {LATEST_CALLS_SQL},
 d AS (SELECT row_id, call_type, {epoch_sql('dispatch_ts')} - {epoch_sql('received_ts')} AS delay
       FROM lc WHERE call_type IS NOT NULL AND received_ts IS NOT NULL AND dispatch_ts IS NOT NULL),
 s AS (SELECT call_type, AVG(delay) AS mean_delay, STDDEV_SAMP(delay) AS std_delay FROM d GROUP BY 1)
@@ -364,7 +364,7 @@ def _avg_minutes_sql(a: str, b: str) -> str:
 
 
 RESPONSE_STAGE_DURATIONS_SQL = f"""
-WITH {_LATEST_CTE}
+WITH {LATEST_CALLS_SQL}
 SELECT call_type, COUNT(*)::BIGINT AS responses,
   {_avg_minutes_sql('received_ts', 'dispatch_ts')} AS avg_to_dispatch,
   {_avg_minutes_sql('dispatch_ts', 'response_ts')} AS avg_to_response,
@@ -382,7 +382,7 @@ def transport_rate_by_call_type(latest: DataFrame) -> DataFrame:
 
 
 TRANSPORT_RATE_BY_CALL_TYPE_SQL = f"""
-WITH {_LATEST_CTE}
+WITH {LATEST_CALLS_SQL}
 SELECT call_type, COUNT(*)::BIGINT AS responses, COUNT(transport_ts)::BIGINT AS transports,
   COUNT(transport_ts) / COUNT(*) AS transport_rate FROM lc GROUP BY 1
 """
@@ -397,7 +397,7 @@ def unit_response_funnel(latest: DataFrame) -> DataFrame:
 
 
 UNIT_RESPONSE_FUNNEL_SQL = f"""
-WITH {_LATEST_CTE}
+WITH {LATEST_CALLS_SQL}
 SELECT call_type, COUNT(*)::BIGINT AS responses, COUNT(dispatch_ts) / COUNT(*) AS dispatch_share,
   COUNT(on_scene_ts) / COUNT(*) AS on_scene_share, COUNT(transport_ts) / COUNT(*) AS transport_share,
   COUNT(hospital_ts) / COUNT(*) AS hospital_share FROM lc GROUP BY 1
@@ -442,7 +442,7 @@ def hospital_turnaround_by_neighbourhood(latest: DataFrame) -> DataFrame:
 
 
 HOSPITAL_TURNAROUND_BY_NEIGHBOURHOOD_SQL = f"""
-WITH {_LATEST_CTE},
+WITH {LATEST_CALLS_SQL},
 m AS (SELECT neighborhood, ({epoch_sql('hospital_ts')} - {epoch_sql('transport_ts')}) / 60.0 AS mins
       FROM lc WHERE neighborhood IS NOT NULL AND transport_ts IS NOT NULL AND hospital_ts IS NOT NULL)
 SELECT neighborhood AS neighbourhood, COUNT(*)::BIGINT AS transports, AVG(mins) AS avg_minutes,
@@ -465,7 +465,7 @@ def first_unit_on_scene(latest: DataFrame) -> DataFrame:
 
 
 FIRST_UNIT_ON_SCENE_SQL = f"""
-WITH {_LATEST_CTE},
+WITH {LATEST_CALLS_SQL},
 r AS (SELECT call_number, unit_id, on_scene_ts, received_ts,
         row_number() OVER (PARTITION BY call_number ORDER BY on_scene_ts, unit_id) AS rn
       FROM lc WHERE on_scene_ts IS NOT NULL)
@@ -482,7 +482,7 @@ def priority_change_counts(latest_raw: DataFrame) -> DataFrame:
 
 
 PRIORITY_CHANGE_COUNTS_SQL = f"""
-WITH {_LATEST_CTE}
+WITH {LATEST_CALLS_SQL}
 SELECT original_priority, final_priority, COUNT(*)::BIGINT AS responses,
   CASE WHEN original_priority IS NOT NULL AND final_priority IS NOT NULL
        THEN original_priority <> final_priority END AS changed
@@ -500,7 +500,7 @@ def units_per_incident(latest: DataFrame) -> DataFrame:
 
 
 UNITS_PER_INCIDENT_SQL = f"""
-WITH {_LATEST_CTE}
+WITH {LATEST_CALLS_SQL}
 SELECT incident_number, COUNT(DISTINCT call_number)::BIGINT AS call_count,
   COUNT(DISTINCT unit_id)::BIGINT AS unit_count, COUNT(*)::BIGINT AS unit_responses,
   MIN(received_ts) AS first_received_ts FROM lc GROUP BY 1
@@ -519,7 +519,7 @@ def unit_monthly_workload(latest: DataFrame) -> DataFrame:
 
 
 UNIT_MONTHLY_WORKLOAD_SQL = f"""
-WITH {_LATEST_CTE}
+WITH {LATEST_CALLS_SQL}
 SELECT unit_id, CAST(date_trunc('month', received_ts) AS DATE) AS month, COUNT(*)::BIGINT AS responses,
   COALESCE(SUM(CASE WHEN dispatch_ts IS NOT NULL AND available_ts IS NOT NULL AND available_ts >= dispatch_ts
     THEN ({epoch_sql('available_ts')} - {epoch_sql('dispatch_ts')}) / 60.0 END), 0.0) AS busy_minutes
@@ -584,7 +584,7 @@ def related_call_groups(raw: DataFrame, window_seconds: int = 600) -> DataFrame:
 
 
 UNIT_CONCURRENCY_PEAK_SQL = f"""
-WITH {_LATEST_CTE},
+WITH {LATEST_CALLS_SQL},
 busy AS (SELECT battalion, CAST(dispatch_ts AS DATE) AS d, unit_id, dispatch_ts AS s, available_ts AS e FROM lc
          WHERE battalion IS NOT NULL AND dispatch_ts IS NOT NULL AND available_ts IS NOT NULL
            AND available_ts > dispatch_ts),

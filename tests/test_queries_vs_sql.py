@@ -3,10 +3,12 @@
 import pytest
 
 from tablewright import jobs
+from tablewright.plans import airport_reach as ar
 from tablewright.plans import battalion_days as bd
 from tablewright.plans import call_analytics as ca
 from tablewright.plans import call_ingest as ci
 from tablewright.plans import call_storage as cs
+from tablewright.plans import call_summaries as sm
 from tablewright.plans import call_versions as cv
 from tablewright.plans import diamonds as dm
 from tablewright.plans import event_dates as ev
@@ -14,6 +16,7 @@ from tablewright.plans import export_lines as el
 from tablewright.plans import flights as fl
 from tablewright.plans import models as md
 from tablewright.plans import service_calls as sc
+from tablewright.plans import unit_shifts as us
 
 from .helpers import assert_same_rows, duck
 
@@ -57,6 +60,9 @@ CASES = [
     (jobs.unit_monthly_workload, ca.UNIT_MONTHLY_WORKLOAD_SQL),
     (jobs.unit_concurrency_peak, ca.UNIT_CONCURRENCY_PEAK_SQL),
     (jobs.related_call_groups, ca.RELATED_CALL_GROUPS_SQL),
+    (jobs.unit_shifts, us.UNIT_SHIFTS_SQL),
+    (jobs.call_subtotals, sm.CALL_SUBTOTALS_SQL),
+    (jobs.airport_reach, ar.AIRPORT_REACH_SQL),
     (jobs.fire_calls_ingest, ci.FIRE_CALLS_INGEST_SQL),
     (jobs.calls_partitioned_write, cs.CALLS_PARTITIONED_WRITE_SQL),
     (jobs.export_file_head, el.EXPORT_FILE_HEAD_SQL),
