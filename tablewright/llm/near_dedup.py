@@ -111,7 +111,7 @@ def signatures(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs:
     return out
 
 
-def _bags(texts: pd.Series, limit: int = 300_000) -> Iterator[tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]]:
+def _bags(texts: pd.Series, limit: int = 100_000) -> Iterator[tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]]:
     """Shingles and signatures of texts, for some texts at a time to bound the memory."""
     hashes, held, size = Remembered(xxhash.xxh3_64_intdigest), [], 0
     for k, text in enumerate(texts):
