@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.llm.memory import tidied
 from tablewright.session import run_dir
 
 LONGEST = 5
@@ -78,7 +79,7 @@ def _pairs(numbers: np.ndarray, words: list[bytes], lang: str) -> tuple[np.ndarr
 
 def _by_language(count: Callable[[pd.Series, str], Iterator[pd.DataFrame]]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in tidied(batches):
             for lang, texts in pdf.groupby("lang")["text"]:
                 yield from count(texts, lang)
     return run

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.memory import tidied
+
 #: A word is a run of digits, letters and anything outside ASCII; only A-Z is lower-cased.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WINDOW = 13
@@ -133,7 +135,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     @F.pandas_udf(RESULT)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         only = build_automaton(blocks[0].value, window) if len(blocks) == 1 else None
-        for texts in batches if only else _slabs(batches):
+        for texts in tidied(batches if only else _slabs(batches)):
             hits = [_Hits(text) for text in texts]
             for block in blocks:
                 codes, automaton = only or build_automaton(block.value, window)

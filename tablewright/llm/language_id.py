@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.llm.memory import tidied
+
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 
@@ -56,7 +58,7 @@ def language_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str
     null text or language teach nothing. What reaches the driver is ``size`` numbers a language.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in tidied(batches):
             for lang, texts in pdf.groupby("lang")["text"]:
                 # About a million characters at a time keep the joined texts small.
                 block = np.cumsum(texts.str.len()) // 1_000_000
@@ -101,7 +103,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], size: in
 
     @F.pandas_udf("lang_pred string, score double")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in tidied(batches):
             yield pd.DataFrame([predict(t) for t in texts], columns=["lang_pred", "score"])
 
     return (docs.withColumn("_language", found("text"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.caching import Remembered
 from tablewright.llm.grouping import by_group, group_runs
+from tablewright.llm.memory import tidied
 from tablewright.operators.components import connected_components
 from tablewright.session import ensure_checkpoint_dir, run_dir
 
@@ -126,7 +127,7 @@ def _bags(texts: pd.Series, limit: int = 100_000) -> Iterator[tuple[list[tuple[n
 
 def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A 64-bit value for each band of each text's signature."""
-    for pdf in batches:
+    for pdf in tidied(batches):
         pdf = pdf.drop_duplicates("text_id")
         parts = [_mix(np.bitwise_xor.reduce(_mix(s.reshape(-1, BANDS, BAND_ROWS) + np.arange(BAND_ROWS, dtype=np.uint64)), axis=2)
                       + np.arange(BANDS, dtype=np.uint64)) for _, s in _bags(pdf["words"])]
@@ -148,7 +149,7 @@ def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     put it five standard errors below the threshold.
     """
     least = SIMILARITY - 5 * np.sqrt(SIMILARITY * (1 - SIMILARITY) / REGISTERS)
-    for pdf in group_runs(batches, "task"):
+    for pdf in group_runs(tidied(batches), "task"):
         pdf = pdf.drop_duplicates("text_id")
         bags, marks = [], []
         for held, s in _bags(pdf["words"]):

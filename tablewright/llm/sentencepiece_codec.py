@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.caching import Remembered
+from tablewright.llm.memory import tidied
 
 SPACE = "▁"
 #: Characters after which a search looks for a common boundary.
@@ -189,7 +190,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     @F.pandas_udf("ids array<int>, exact boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = codec_of(model.value)
-        for texts in batches:
+        for texts in tidied(batches):
             rows, size = [], 0
             for k, text in enumerate(texts, 1):
                 ids, exact = zip((np.zeros(0, np.int32), True), *codec.stretches(text or ""))

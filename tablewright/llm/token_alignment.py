@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tablewright.llm.memory import tidied
 from tablewright.session import run_dir
 
 #: Chunks that a worker remembers, and characters of text that it aligns at a time.
@@ -166,7 +167,7 @@ def _counted(aligner: Callable[[], TokenAligner]):
     """Count for each linked pair the documents that hold it, for many documents at a time."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ours, held, size = aligner(), [], 0
-        for pdf in batches:
+        for pdf in tidied(batches):
             for said in ours.align(pdf["text"], ours.links, lambda aligned: aligned.links):
                 held += [np.unique(np.frombuffer(b"".join(set(links)), np.int64)) for links in said if links]
                 size = sum(map(len, held))
@@ -227,7 +228,7 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, pairs_at
             summed = [np.add.reduceat(s[at], first) if len(at) else first for s in scores]
             return zip(*found.counts.T.tolist(), *(s.tolist() for s in summed), found.groups)
 
-        for texts in batches:
+        for texts in tidied(batches):
             for said in aligner().align(texts, known, told):
                 yield pd.DataFrame([_summed(held) for held in said], columns=[*COUNTS, *SCORED, "groups"])[[*ALIGNED, *SCORED]]
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.caching import Remembered
+from tablewright.llm.memory import tidied
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Labelled documents that a fit uses at most, about, and lexicon voters.
@@ -143,7 +144,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         terms = Remembered(model.terms_of)
-        for texts in batches:
+        for texts in tidied(batches):
             odds = [model.intercept + sum(model.weights[t] for t in {t for w in set(WORD.findall((text or "").lower())) for t in terms[w]})
                     for text in texts]
             yield pd.Series(1 / (1 + np.exp(-np.array(odds, float))))
