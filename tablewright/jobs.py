@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans import call_analytics as ca
-from tablewright.plans import (airport_reach as reach, battalion_days, call_ingest, call_storage, call_summaries, call_versions, diamonds,
+from tablewright.plans import (airport_reach as reach, battalion_days, battalion_load, call_ingest, call_storage, call_summaries, call_versions, diamonds,
                                event_dates, export_lines, flights, models, unit_shifts as shifts)
 from tablewright.plans import service_calls as sc
 from tablewright.session import run_dir, unique_name, use_wall_clock_utc
@@ -292,6 +292,11 @@ def unit_shifts(spark, data_dir):
     return shifts.unit_shifts(_latest_clean(spark, data_dir))
 
 
+def battalion_load_at_call(spark, data_dir):
+    """For each call its battalion's busy units and last arrival at that moment."""
+    return battalion_load.battalion_load(_latest_clean(spark, data_dir))
+
+
 def call_subtotals(spark, data_dir):
     """Calls and responses by year, battalion and call type group, with all subtotals."""
     return call_summaries.call_subtotals(_latest_clean(spark, data_dir))

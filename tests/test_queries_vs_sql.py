@@ -5,6 +5,7 @@ import pytest
 from tablewright import jobs
 from tablewright.plans import airport_reach as ar
 from tablewright.plans import battalion_days as bd
+from tablewright.plans import battalion_load as bl
 from tablewright.plans import call_analytics as ca
 from tablewright.plans import call_ingest as ci
 from tablewright.plans import call_storage as cs
@@ -17,6 +18,7 @@ from tablewright.plans import flights as fl
 from tablewright.plans import models as md
 from tablewright.plans import service_calls as sc
 from tablewright.plans import unit_shifts as us
+from tablewright.plans.oracle_text import date_sql
 
 from .helpers import assert_same_rows, duck
 
@@ -60,6 +62,7 @@ CASES = [
     (jobs.unit_monthly_workload, ca.UNIT_MONTHLY_WORKLOAD_SQL),
     (jobs.unit_concurrency_peak, ca.UNIT_CONCURRENCY_PEAK_SQL),
     (jobs.related_call_groups, ca.RELATED_CALL_GROUPS_SQL),
+    (jobs.battalion_load_at_call, bl.BATTALION_LOAD_SQL),
     (jobs.unit_shifts, us.UNIT_SHIFTS_SQL),
     (jobs.call_subtotals, sm.CALL_SUBTOTALS_SQL),
     (jobs.airport_reach, ar.AIRPORT_REACH_SQL),
@@ -112,3 +115,17 @@ def test_rejected_lines_match_sql(spark, small_dir, odd_dir, which):
     got = jobs.fire_call_lines_rejects(spark, data_dir).drop("reason").toPandas()
     want = duck(data_dir).execute(el.FIRE_CALL_LINES_REJECT_KEYS_SQL).df()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_address_sketches_are_close(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    got = {(r.first_month, r.last_month): r.approx_addresses for r in jobs.addresses_served_by_period(spark, data_dir).collect()}
+    days = duck(data_dir).execute(f"SELECT DISTINCT {date_sql('call_date')} AS day, address FROM fire_calls WHERE address IS NOT NULL").fetchall()
+    served = {}
+    for day, address in days:
+        if day is not None:
+            served.setdefault(day.replace(day=1), set()).add(address)
+    spans = {(a, b): set().union(*(v for m, v in served.items() if a <= m <= b)) for a in served for b in served if a <= b and a.year == b.year}
+    assert got.keys() == spans.keys()
+    assert all(abs(got[s] - len(v)) <= 0.05 * len(v) for s, v in spans.items())
