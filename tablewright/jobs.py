@@ -95,8 +95,11 @@ def calls_preview(spark, data_dir):
 
 
 def fire_calls_clean(spark, data_dir):
-    """The cleaned frame: frame names, parsed dates and times, every row kept."""
-    return _calls(spark, data_dir)
+    """The cleaned frame: frame names, parsed dates and times, every row kept.
+
+    It stays cached once it has been read, and the questions asked of the same folder use it.
+    """
+    return _calls(spark, data_dir).persist()
 
 
 # ---- versions -------------------------------------------------------------------------
@@ -152,10 +155,13 @@ def fire_calls_conversion_audit(spark, data_dir):
 def calls_validation_quarantine(spark, data_dir):
     """Rows whose date or time text does not parse, with the bad columns.
 
-    The bad rows are written to a quarantine table and read back; the good rows go on to
-    cleaning (``quarantine_and_clean`` returns both).
+    The bad rows are kept as ``calls_quarantine`` in the catalog and returned; the good ones
+    are cleaned and kept as ``calls_valid``.
     """
-    bad, _ = quarantine_and_clean(spark, data_dir)
+    bad, good = quarantine_and_clean(spark, data_dir)
+    path = run_dir(spark, "calls_valid")
+    good.write.parquet(path)
+    catalog.publish_dataset(spark, path, "calls_valid")
     return bad
 
 
@@ -163,6 +169,7 @@ def quarantine_and_clean(spark, data_dir):
     good, bad = ca.split_valid(_calls_raw(spark, data_dir))
     path = run_dir(spark, "calls_quarantine")
     bad.write.mode("errorifexists").parquet(path)
+    catalog.publish_dataset(spark, path, "calls_quarantine")
     return spark.read.parquet(path), sc.clean_calls(good)
 
 

@@ -25,10 +25,14 @@ def column_profile(df: DataFrame, labels: Sequence[str] | None = None) -> DataFr
     ])).alias("p")
     per_value = (df.select(pairs).select("p.*")
                  .groupBy("pos", "column_name", "value").agg(F.count("*").alias("n")))
-    return (per_value.groupBy("pos", "column_name").agg(
+    found = per_value.groupBy("pos", "column_name").agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.count("value").cast("bigint").alias("distinct_count"),
         F.min(F.length("value")).cast("int").alias("min_length"),
         F.max(F.length("value")).cast("int").alias("max_length"),
-    ).orderBy("pos").drop("pos"))
+    )
+    # A table without rows has columns all the same.
+    every = df.sparkSession.range(1).select(F.posexplode(F.array(*map(F.lit, labels))).alias("pos", "column_name"))
+    zero = {c: F.coalesce(c, F.lit(0)) for c in ("row_count", "null_count", "distinct_count")}
+    return every.join(found, ["pos", "column_name"], "left").withColumns(zero).orderBy("pos").drop("pos")

@@ -5,23 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.sources.catalog import write_partitioned
+
 
 def write_by_call_month(calls: DataFrame, path: str, publish_as: str | None = None) -> DataFrame:
     """Write cleaned calls under ``path`` partitioned by ``call_year``/``call_month``.
 
-    Rows without a call date go to the NULL partition. ``path`` must be new: each run
-    writes its own folder, and only after the write has committed is the application-wide
-    view ``publish_as`` (if given) switched to it, so readers of the view move from the
-    earlier complete output to the new one in one step. Returns the dataset read back.
+    Rows without a call date go to the NULL partition. ``path`` must be new, and readers of the
+    catalog view ``publish_as`` (if given) move to it in one step once it is complete. Returns
+    the dataset read back.
     """
-    # Rebalance by the partition values: adaptive execution splits a busy month over
-    # several tasks and merges quiet ones, so each folder gets few, full-sized files.
-    (calls.withColumn("call_year", F.year("call_date")).withColumn("call_month", F.month("call_date"))
-     .hint("rebalance", "call_year", "call_month")
-     .write.mode("errorifexists").partitionBy("call_year", "call_month").parquet(path))
-    back = calls.sparkSession.read.parquet(path)
-    if publish_as:
-        back.createOrReplaceGlobalTempView(publish_as)
+    dated = calls.withColumn("call_year", F.year("call_date")).withColumn("call_month", F.month("call_date"))
+    back = write_partitioned(dated, path, ["call_year", "call_month"], publish_as)
     return back.select("row_id", "data_as_of", "call_date", "received_ts",
                        F.col("call_year").cast("int"), F.col("call_month").cast("int"))
 

@@ -97,10 +97,11 @@ def parse_lines_to(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     for i, (_, table, _, typ) in enumerate(cc.CALL_COLUMNS):
         v = F.try_element_at(F.col("fields"), F.lit(i + 1))
         cols.append(F.when((F.col("kind") == "good") & (v != ""), _typed(typ, v)).cast(typ).alias(table))
-    (judged.where(F.col("kind") != "skipped")
-     .select("kind", "file_name", "line_number", "line", "reason", *cols)
-     .write.mode("errorifexists").partitionBy("kind").parquet(path))
-    written = lines.sparkSession.read.parquet(path)
+    # Only bad lines are read again as text.
+    kept = (judged.where(F.col("kind") != "skipped")
+            .select("kind", "file_name", "line_number", F.when(F.col("kind") == "bad", F.col("line")).alias("line"), "reason", *cols))
+    kept.write.mode("errorifexists").partitionBy("kind").parquet(path)
+    written = lines.sparkSession.read.schema(kept.schema).parquet(path)
     # The filters on the partition column read only that verdict's folder.
     good = written.where(F.col("kind") == "good").select("file_name", "line_number", *cc.TABLE_NAMES)
     bad = written.where(F.col("kind") == "bad").select("file_name", "line_number", "line", "reason")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.sources.catalog import write_partitioned
 from tablewright.functions.codes import signed_minutes
 from tablewright.functions.temporal import date_from_parts, unpadded_date_from_parts
 
@@ -136,15 +137,10 @@ FROM a ORDER BY departures DESC, origin LIMIT 10
 def write_by_month(flights: DataFrame, path: str, publish_as: str | None = None) -> DataFrame:
     """Write every flight with its true date, partitioned by Year and Month; read it back.
 
-    ``path`` must be new: each run writes its own folder, so a reader of an earlier
-    run's folder never sees a half-written dataset; once the write commits, the
-    application-wide view ``publish_as`` (if given) is switched to the new folder.
+    ``path`` must be new, and readers of the catalog view ``publish_as`` (if given) move to it
+    in one step once it is complete.
     """
-    (flights.withColumn("FlightDate", flight_date(flights)).hint("rebalance", "Year", "Month")
-     .write.mode("errorifexists").partitionBy("Year", "Month").parquet(path))
-    back = flights.sparkSession.read.parquet(path)
-    if publish_as:
-        back.createOrReplaceGlobalTempView(publish_as)
+    back = write_partitioned(flights.withColumn("FlightDate", flight_date(flights)), path, ["Year", "Month"], publish_as)
     return back.select("Year", "Month", "DayOfMonth", "Origin", "Dest", "FlightNum", "FlightDate")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,6 +38,32 @@ def publish_global_view(df: DataFrame, name: str) -> str:
     return f"global_temp.{name}"
 
 
+def publish_dataset(spark: SparkSession, path: str, name: str) -> None:
+    """Let the view ``name`` show the Parquet dataset at ``path``, and no longer an earlier one, in one step.
+
+    The view belongs to the catalog: other sessions find it, and later applications too where
+    the catalog is a lasting one.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+
+
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], publish_as: str | None = None) -> DataFrame:
+    """Write ``df`` to the new folder ``path``, partitioned by the columns ``by``, and read it back.
+
+    Rows are rebalanced by these columns first: adaptive execution splits busy partitions over
+    several tasks and merges quiet ones, so each folder gets few, full-sized files. Only when
+    all is written does the view ``publish_as`` turn to it; until then, and if the run stops,
+    it shows the earlier output.
+    """
+    df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    if back.isEmpty():  # a dataset needs one file that tells its columns
+        df.drop(*by).limit(0).write.parquet("/".join([path, *(f"{c}=__HIVE_DEFAULT_PARTITION__" for c in by)]))
+    if publish_as:
+        publish_dataset(df.sparkSession, path, publish_as)
+    return back
+
+
 def append_rows(df: DataFrame, table: str) -> None:
     """Add ``df``'s rows to the table, matched by column position; a stopped run adds none."""
     df.write.insertInto(table)
