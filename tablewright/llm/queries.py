@@ -22,7 +22,7 @@ from tablewright.llm.near_dedup import near_duplicates
 from tablewright.llm.personal_data import KINDS, find_personal_data
 from tablewright.llm.sentencepiece_codec import encode_texts
 from tablewright.llm.sharding import assign_shards, text_bytes
-from tablewright.llm.token_alignment import align_tokens
+from tablewright.llm.token_alignment import align_tokens, judge_links
 from tablewright.llm.warc_archive import read_archive, write_archive
 from tablewright.session import run_dir
 from tablewright.sources.tables import load_table
@@ -102,7 +102,8 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    judged = judge_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "pairs", "times"))
+    return judged.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

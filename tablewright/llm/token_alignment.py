@@ -17,9 +17,9 @@ from __future__ import annotations
 import os
 import re
 import string
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -34,14 +34,15 @@ from tablewright.session import run_dir
 
 #: Chunks that a worker remembers, and characters of text that it aligns at a time.
 KNOWN_CHUNKS, SLAB_CHARS = 300_000, 1_000_000
-#: Pairs whose counts every task can hold, at 17 bytes each; more of them are joined instead.
+#: Pairs whose counts every task can hold, at about 50 bytes each.
 PAIRS_AT_HAND = 2_000_000
 #: Unicode's white space, for character classes.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-COUNTS = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long"}
-ALIGNED = COUNTS | {"groups": "string"}
-SCORED = {"n_best": "long", "count_sum": "long"}
+ALIGNED = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups": "string", "pairs": "array<long>", "times": "array<long>"}
+
+
+_ID_AND_END = attrgetter("id", "end")
 
 
 class Aligned(NamedTuple):
@@ -106,7 +107,7 @@ class TokenAligner:
         self.chunks = re.compile(rf"[ \n]*+(?:[A-Za-z]++(?![^{marks} \n])|[^ \n]++(?:(?<=[{_BLANK}])[ \n]++[^ \n]*+)*+)|[ \n]+")
         self.a_sizes = np.array([len(self.a_bytes.get(i, b"")) for i in range(self.a.get_vocab_size())])
         self.b_sizes = np.array(list(map(len, self.b_bytes)))
-        self.links: dict[str, bytes | None] = {}
+        self.known: dict[str, tuple | None] = {}
 
     def align_chunks(self, chunks: list[str]) -> tuple[list[str], Aligned]:
         """Align chunks; those that the tokens do not give back are left out."""
@@ -116,15 +117,16 @@ class TokenAligner:
         theirs = self.b.encode([c[1:] if s else f"\n{c}" for c, s in zip(chunks, spaced)], return_type="proto", num_threads=1)
         kept, sizes, a, a_spans, b, b_spans = [], [], [], [], [], []
         for chunk, space, mine, other in zip(chunks, spaced, ours, theirs):
-            whole, i, pieces = chunk.encode(), mine.ids, other.pieces if space else other.pieces[2:]
-            j = [p.id for p in pieces]
+            whole, i, pieces = chunk.encode(), mine.ids, list(map(_ID_AND_END, other.pieces))
+            pieces = pieces if space else pieces[2:]
+            j = [k for k, _ in pieces]
             if b"".join([self.a_bytes[k] for k in i]) == whole == b"".join([self.b_bytes[k] for k in j]):
                 kept.append(chunk)
                 sizes.append((len(whole), len(i), len(j), len(whole) == len(chunk)))
                 a += i
                 b += j
                 a_spans += [end for _, end in mine.offsets]
-                b_spans += [p.end + 1 if space else p.end - 1 for p in pieces]
+                b_spans += [end + 1 if space else end - 1 for _, end in pieces]
         size, n_a, n_b, plain = np.array(sizes, np.int64).reshape(-1, 4).T
 
         def ends(spans: list[int], tokens: np.ndarray, n: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -134,11 +136,9 @@ class TokenAligner:
         a, b = np.array(a, np.int64), np.array(b, np.int64)
         return kept, link_groups(a, ends(a_spans, a, n_a, self.a_sizes), b, ends(b_spans, b, n_b, self.b_sizes), np.cumsum(size))
 
-    def align(self, texts: pd.Series, known: dict, told: Callable[[Aligned], Iterable]) -> Iterator[list[list | None]]:
-        """For some texts at a time what ``told`` says of each text's chunks; None for texts without tokens.
-
-        ``known`` keeps what was said of a chunk; None if its tokens do not give it back.
-        """
+    def align(self, texts: pd.Series) -> Iterator[list[list[tuple] | None]]:
+        """For some texts at a time the counts, groups and links of each one's chunks; None for texts without tokens."""
+        known = self.known  # None for a chunk that its tokens do not give back
         start, size = 0, 0
         for k, text in enumerate(texts, 1):
             size += len(text or "")
@@ -151,7 +151,7 @@ class TokenAligner:
             for at in range(0, len(new), 20_000):
                 kept, aligned = self.align_chunks(new[at:at + 20_000])
                 known.update(dict.fromkeys(new[at:at + 20_000]))
-                known.update(zip(kept, told(aligned)))
+                known.update(zip(kept, zip(*aligned.counts.T.tolist(), aligned.groups, aligned.links)))
             said = [None if chunks is None else list(map(known.__getitem__, chunks)) for chunks in split]
             yield [None if held is None or None in held else held for held in said]
             start, size = k, 0
@@ -163,105 +163,55 @@ def aligner_of(definition: str, model: bytes) -> TokenAligner:
     return TokenAligner(definition, model)
 
 
-def _counted(aligner: Callable[[], TokenAligner]):
-    """Count for each linked pair the documents that hold it, for many documents at a time."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ours, held, size = aligner(), [], 0
-        for pdf in tidied(batches):
-            for said in ours.align(pdf["text"], ours.links, lambda aligned: aligned.links):
-                held += [np.unique(np.frombuffer(b"".join(set(links)), np.int64)) for links in said if links]
-                size = sum(map(len, held))
-                if size > PAIRS_AT_HAND:
-                    yield _tally(held)
-                    held = []
-        if held:
-            yield _tally(held)
-    return count
-
-
-def _tally(held: list[np.ndarray]) -> pd.DataFrame:
-    pair, docs = np.unique(np.concatenate(held), return_counts=True)
-    return pd.DataFrame({"pair": pair, "docs": docs})
-
-
-def pair_counts(docs: DataFrame, aligner: Callable[[], TokenAligner]) -> DataFrame:
-    """``pair, docs, best``: in how many documents a pair is linked, and whether no other of its A token is in more."""
-    counts = docs.select("text").where("text != ''").mapInPandas(_counted(aligner), "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs"))
-    # A token of A has no more pairs than B has tokens.
-    return counts.withColumn("best", F.col("docs") == F.max("docs").over(Window.partitionBy(F.shiftright("pair", 32))))
-
-
-def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, pairs_at_hand: int = PAIRS_AT_HAND) -> DataFrame:
-    """Align the tokens of every whole ``text`` of ``docs`` and judge the links by all documents.
+def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str) -> DataFrame:
+    """Align the tokens of every whole ``text`` of ``docs``.
 
     Adds ``n_a`` and ``n_b``, the tokens of each kind; ``n_groups``; ``n_links``, all pairs
-    within groups; ``groups``, as ``a1,a2|b1;a3|b2,b3`` with ids in order; ``count_sum``, the
-    documents that hold a link's pair, summed over links; and ``n_best``, the links whose pair
-    no other pair of its A token beats in documents. Texts that are null, empty or not given
-    back by the tokens have zeros and an empty ``groups``, and count for no pair. Repeated rows
-    are documents of their own. Input columns with these names are replaced, all others kept.
+    within groups; ``groups``, as ``a1,a2|b1;a3|b2,b3`` with ids in order; and the linked pairs:
+    ``pairs``, each once, as the A token's id times 2 ** 32 plus the B token's, and ``times``, how
+    often. Texts that are null, empty or not given back by the tokens have zeros and nothing.
+    Input columns with these names are replaced, all others kept.
     """
-    context = docs.sparkSession.sparkContext
     with open(tokenizer_path, encoding="utf-8") as definition, open(model_path, "rb") as model:
-        files = context.broadcast((definition.read(), model.read()))
+        files = docs.sparkSession.sparkContext.broadcast((definition.read(), model.read()))
 
-    def aligner() -> TokenAligner:
-        return aligner_of(*files.value)
-
-    folder = run_dir(docs.sparkSession, "token-alignment")
-    pair_counts(docs, aligner).write.parquet(f"{folder}/pairs")
-    pairs = docs.sparkSession.read.parquet(f"{folder}/pairs")
-    if pairs.count() > pairs_at_hand:
-        return _join_counts(docs, pairs, aligner, folder)
-
-    table = pairs.toPandas().sort_values("pair")
-    counts = context.broadcast(tuple(table[c].to_numpy(np.int64) for c in ("pair", "best", "docs")))
-
-    @F.pandas_udf(", ".join(f"{c} {t}" for c, t in (ALIGNED | SCORED).items()))
+    @F.pandas_udf(", ".join(f"{c} {t}" for c, t in ALIGNED.items()))
     def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        pair, *scores = counts.value
-        known: dict[str, tuple | None] = {}
-
-        def told(found: Aligned) -> Iterator[tuple]:
-            at = np.searchsorted(pair, np.frombuffer(b"".join(found.links), np.int64))
-            first = np.cumsum(found.counts[:, 3]) - found.counts[:, 3]
-            summed = [np.add.reduceat(s[at], first) if len(at) else first for s in scores]
-            return zip(*found.counts.T.tolist(), *(s.tolist() for s in summed), found.groups)
-
+        aligner = aligner_of(*files.value)
         for texts in tidied(batches):
-            for said in aligner().align(texts, known, told):
-                yield pd.DataFrame([_summed(held) for held in said], columns=[*COUNTS, *SCORED, "groups"])[[*ALIGNED, *SCORED]]
+            for said in aligner.align(texts):
+                yield pd.DataFrame([_text_row(held) for held in said], columns=list(ALIGNED))
 
     return (docs.withColumn("_aligned", aligned("text"))
-            .withColumns({c: F.col(f"_aligned.{c}") for c in ALIGNED | SCORED}).drop("_aligned"))
+            .withColumns({c: F.col(f"_aligned.{c}") for c in ALIGNED}).drop("_aligned"))
 
 
-def _summed(held: list[tuple] | None) -> tuple:
+def _text_row(held: list[tuple] | None) -> tuple:
     """A text's row from those of its chunks."""
-    *numbers, groups = zip(*held) if held else ([], [], [], [], [], [], [])
-    return *map(sum, numbers), ";".join(groups)
+    *counts, groups, links = zip(*held) if held else [()] * 6
+    return *map(sum, counts), ";".join(groups), *np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
 
 
-def _join_counts(docs: DataFrame, pairs: DataFrame, aligner: Callable[[], TokenAligner], folder: str) -> DataFrame:
-    """Score links by joining each document's pairs with the counts, for tables too large for a task."""
-    @F.pandas_udf(", ".join(f"{c} {t}" for c, t in ALIGNED.items()) + ", links array<struct<pair: long, times: long>>")
-    def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known: dict[str, tuple | None] = {}
-        for texts in batches:
-            for said in aligner().align(texts, known, lambda found: zip(*found.counts.T.tolist(), found.links, found.groups)):
-                rows = []
-                for held in said:
-                    *numbers, links, groups = zip(*held) if held else ([], [], [], [], [], [])
-                    times = Counter(np.frombuffer(b"".join(links), np.int64).tolist())
-                    rows.append((*map(sum, numbers), ";".join(groups), [{"pair": p, "times": n} for p, n in times.items()]))
-                yield pd.DataFrame(rows, columns=[*ALIGNED, "links"])
-
-    (docs.withColumn("_aligned", aligned("text")).withColumn("_row", F.monotonically_increasing_id())
-     .write.parquet(f"{folder}/aligned"))
-    rows = docs.sparkSession.read.parquet(f"{folder}/aligned")
-    scores = (rows.select("_row", F.inline("_aligned.links")).join(pairs, "pair").groupBy("_row")
-              .agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
-                   F.sum(F.col("times") * F.col("docs")).alias("count_sum")))
-    return (rows.drop(*SCORED).join(scores, "_row", "left")
-            .withColumns({c: F.col(f"_aligned.{c}") for c in ALIGNED} | {c: F.coalesce(c, F.lit(0)) for c in SCORED})
-            .drop("_aligned", "_row"))
+def judge_links(aligned: DataFrame, pairs_at_hand: int = PAIRS_AT_HAND) -> DataFrame:
+    """Replace ``pairs`` and ``times`` of aligned texts by how common their links are in all texts.
+
+    A pair counts once for each row that holds it. ``count_sum`` adds these counts up over a
+    row's links, and ``n_best`` is the number of links whose pair no other pair of its A token
+    beats. Rows are written to the session's shared folder once, with the columns they have
+    here. Up to ``pairs_at_hand`` different pairs are sent to every task; more are joined.
+    """
+    spark, folder = aligned.sparkSession, run_dir(aligned.sparkSession, "token-alignment")
+    aligned.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/aligned")
+    rows = spark.read.parquet(f"{folder}/aligned")
+    counts = rows.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("texts"))
+    # A token of A has no more pairs than B has tokens.
+    best = F.col("texts") == F.max("texts").over(Window.partitionBy(F.shiftright("pair", 32)))
+    counts.withColumn("best", best.cast("long")).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    if pairs.count() <= pairs_at_hand:
+        pairs = F.broadcast(pairs)
+    held = rows.select("_row", F.inline(F.arrays_zip("pairs", "times"))).withColumnRenamed("pairs", "pair")
+    scores = (held.join(pairs, "pair").groupBy("_row")
+              .agg(F.sum(F.col("times") * F.col("best")).alias("n_best"), F.sum(F.col("times") * F.col("texts")).alias("count_sum")))
+    return (rows.drop("pairs", "times", "n_best", "count_sum").join(scores, "_row", "left").drop("_row")
+            .withColumns({c: F.coalesce(c, F.lit(0)) for c in ("n_best", "count_sum")}))

@@ -57,10 +57,10 @@ def test_alignment_matches_whole_texts(spark, pairs_at_hand):
     texts.append("long words " * 20_000)
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, groups string")
     got = {x.doc_id: (x.n_a, x.n_b, x.n_groups, x.n_links, x.n_best, x.count_sum, x.groups)
-           for x in token_alignment.align_tokens(docs, BYTES, PIECES, pairs_at_hand).collect()}
+           for x in token_alignment.judge_links(token_alignment.align_tokens(docs, BYTES, PIECES), pairs_at_hand).collect()}
     for i, row in enumerate(aligned_whole(texts)):
         assert got[i] == row, texts[i][:80]
-    assert token_alignment.align_tokens(docs.where("false"), BYTES, PIECES, pairs_at_hand).count() == 0
+    assert token_alignment.judge_links(token_alignment.align_tokens(docs.where("false"), BYTES, PIECES)).count() == 0
 
 
 def fixed_forms(text):
