@@ -32,16 +32,14 @@ from tokenizers import Tokenizer
 from tablewright.llm.memory import tidied
 from tablewright.session import run_dir
 
-#: Chunks that a worker remembers, and characters of text that it aligns at a time.
-KNOWN_CHUNKS, SLAB_CHARS = 300_000, 1_000_000
+#: Chunks that a worker remembers at most, about, and characters of text that it aligns at a time.
+KNOWN_CHUNKS, SLAB_CHARS = 500_000, 1_000_000
 #: Pairs whose counts every task can hold, at about 50 bytes each.
 PAIRS_AT_HAND = 2_000_000
 #: Unicode's white space, for character classes.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 ALIGNED = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups": "string", "pairs": "array<long>", "times": "array<long>"}
-
-
 _ID_AND_END = attrgetter("id", "end")
 
 
@@ -107,7 +105,8 @@ class TokenAligner:
         self.chunks = re.compile(rf"[ \n]*+(?:[A-Za-z]++(?![^{marks} \n])|[^ \n]++(?:(?<=[{_BLANK}])[ \n]++[^ \n]*+)*+)|[ \n]+")
         self.a_sizes = np.array([len(self.a_bytes.get(i, b"")) for i in range(self.a.get_vocab_size())])
         self.b_sizes = np.array(list(map(len, self.b_bytes)))
-        self.known: dict[str, tuple | None] = {}
+        self.known: dict[str, tuple | None] = {}  # None for a chunk that its tokens do not give back
+        self.older: dict[str, tuple | None] = {}
 
     def align_chunks(self, chunks: list[str]) -> tuple[list[str], Aligned]:
         """Align chunks; those that the tokens do not give back are left out."""
@@ -138,16 +137,18 @@ class TokenAligner:
 
     def align(self, texts: pd.Series) -> Iterator[list[list[tuple] | None]]:
         """For some texts at a time the counts, groups and links of each one's chunks; None for texts without tokens."""
-        known = self.known  # None for a chunk that its tokens do not give back
         start, size = 0, 0
         for k, text in enumerate(texts, 1):
             size += len(text or "")
             if size < SLAB_CHARS and k < len(texts):
                 continue
             split = [self.chunks.findall(f" {t}") if t else None for t in texts.iloc[start:k]]
-            if len(known) > KNOWN_CHUNKS:
-                known.clear()
-            new = list({c for chunks in split if chunks for c in chunks} - known.keys())
+            if len(self.known) > KNOWN_CHUNKS // 2:  # chunks that come again soon stay, rare ones go
+                self.known, self.older = {}, self.known
+            known, new = self.known, set().union(*filter(None, split)) - self.known.keys()
+            again = new & self.older.keys()
+            known.update({c: self.older[c] for c in again})
+            new = list(new - again)
             for at in range(0, len(new), 20_000):
                 kept, aligned = self.align_chunks(new[at:at + 20_000])
                 known.update(dict.fromkeys(new[at:at + 20_000]))
