@@ -38,10 +38,11 @@ def _features(docs: DataFrame) -> DataFrame:
                 "_length": F.log1p(F.greatest(F.coalesce("n_chars", F.length("_text")), F.lit(0)).cast("double")) / 10}))
 
 
-def fit_quality(labelled: DataFrame, iterations: int = 60) -> PipelineModel:
+def fit_quality(labelled: DataFrame, iterations: int = 60) -> PipelineModel | None:
     """Fit on ``text, n_chars, label`` (1 for good texts); pass a bounded sample of rows.
 
-    The rows must hold both labels. Null and empty texts are rows like others.
+    Null and empty texts are rows like others. Without rows of both labels there is nothing
+    to tell apart, and no model.
     """
     machine = FMClassifier(featuresCol="_features", factorSize=FACTORS, stepSize=0.1, maxIter=iterations, seed=7,
                            predictionCol="_prediction", rawPredictionCol="_raw", probabilityCol="_probability")
@@ -51,16 +52,21 @@ def fit_quality(labelled: DataFrame, iterations: int = 60) -> PipelineModel:
     # One partition for each few thousand rows: an iteration is a job, and its tasks are short.
     rows = _features(labelled.select("text", "n_chars", "label")).repartition(6).persist()
     try:
+        if rows.select("label").distinct().count() < 2:
+            return None
         return Pipeline(stages=stages).fit(rows)
     finally:
         rows.unpersist()
 
 
-def score_quality(docs: DataFrame, model: PipelineModel) -> DataFrame:
+def score_quality(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``score``, from 0 to 1 and higher for texts likelier to be good, from each whole ``text``.
 
     Every row gets a score, null and empty texts too. ``n_chars`` may be null. An input column
-    ``score`` is replaced; all others are kept.
+    ``score`` is replaced; all others are kept. Without a model every text scores 0.5, and an
+    empty table gives no rows.
     """
+    if model is None:
+        return docs.withColumn("score", F.lit(0.5))
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "score"]
     return model.transform(_features(docs)).select(*kept, vector_to_array("_probability")[1].alias("score"))
