@@ -34,8 +34,7 @@ def peak_concurrency(df: DataFrame, groups: Sequence[str], member: str,
     # Sweep: +1 at island start, -1 at island end; ends sort first at equal instants.
     events = islands.select(*g, F.col("_s").alias("_t"), F.lit(1).alias("_d")).unionByName(
         islands.select(*g, F.col("_e").alias("_t"), F.lit(-1).alias("_d")))
-    at_instant = events.groupBy(*g, "_t").agg(F.sum("_d").alias("_net"),
-                                               F.sum(F.when(F.col("_d") > 0, 1).otherwise(0)).alias("_starts"))
+    at_instant = events.groupBy(*g, "_t").agg(F.sum("_d").alias("_net"))
     ws = Window.partitionBy(*g).orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
     # Level just after the instant = running sum of nets; ends at the same instant have
     # already left, starts have arrived, which is exactly the half-open rule.

@@ -2,7 +2,7 @@
 
 Jobs that write files (tables, partitioned datasets, stream checkpoints) place them
 under one shared base folder taken from the session: ``spark.checkpoint.dir`` when the
-cluster names one, else the SQL warehouse folder. Every run gets its own sub-folder, so
+cluster names one, and on a single machine else the SQL warehouse folder. Every run gets its own sub-folder, so
 concurrent or repeated runs never collide and nothing has to be deleted.
 """
 
@@ -28,12 +28,14 @@ def use_wall_clock_utc(spark: SparkSession) -> None:
 def shared_base_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
-    Reads ``spark.checkpoint.dir`` from the session; falls back to the SQL warehouse
-    folder, which is shared storage on any cluster that keeps managed tables.
+    Reads ``spark.checkpoint.dir`` from the session. Only where all runs on one machine does
+    the SQL warehouse folder take its place: by default it lies on the driver's own disk.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not base and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")

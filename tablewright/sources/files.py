@@ -16,8 +16,3 @@ def file_inventory(spark: SparkSession, path: str) -> DataFrame:
              .select("path", "length"))
     name = F.element_at(F.split("path", "/"), -1)
     return files.where((F.col("length") > 0) & ~name.startswith("_") & ~name.startswith("."))
-
-
-def text_head(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
-    """The first ``n`` lines of a text file as rows of ``value`` (the file's own order)."""
-    return spark.read.text(path).limit(n)
