@@ -31,9 +31,9 @@ LONGEST = 5
 LEAST = 100
 TOP = 2000
 #: Suffixes below one word prefix before it is extended.
-GROUP_SUFFIXES = 20_000
-#: A phrase spans no group of more; a longer corpus gets larger groups, not more of them.
-CROWDED_PREFIXES = 10_000
+GROUP_SUFFIXES = 1_000
+#: In a long corpus a prefix may have this part of all suffixes, so at most so many are extended.
+CROWDED_PREFIXES = 1_000
 #: Bits of the filter of frequent pairs: 16 MB, whatever the corpus. A full filter costs time, not results.
 FILTER_BITS = 1 << 27
 #: Bytes of text that are split into words at a time.
@@ -223,7 +223,11 @@ def mine_collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, group
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "collocations")
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text").where("text != ''")
     truncated_suffixes(texts, least).write.parquet(f"{folder}/suffixes")
-    suffixes = spark.read.parquet(f"{folder}/suffixes")
+    written = spark.read.parquet(f"{folder}/suffixes")
+    # Most suffixes are single words. Added up first, each is one leaf of the tree.
+    written.where("w2 = ''").groupBy("lang", "w1").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words").withColumns({w: F.lit("") for w in WORDS[1:]})
+    suffixes = written.where("w2 != ''").unionByName(words)
     phrase_counts(suffixes, least, group_suffixes).write.parquet(f"{folder}/phrases")
     phrases = spark.read.parquet(f"{folder}/phrases")
 
