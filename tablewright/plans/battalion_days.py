@@ -43,7 +43,7 @@ def refresh_battalion_days(spark: SparkSession, raw: DataFrame, root: str, max_l
         days = rows.select("call_date").union(replaced.select("call_date")).where("call_date is not null").distinct()
         current = latest_versions(stored.unionByName(rows)).join(days, "call_date", "left_semi")
         ledger.commit(run, {
-            **ledger.upsert("responses", rows, latest_versions), "loads": load_names(spark, loads),
+            **ledger.upsert("responses", rows, rows.schema, latest_versions), "loads": load_names(spark, loads),
             "days": days.select(parse_date("call_date").alias("call_date"), F.lit(run).alias("run")),
             "summary": summarise(current).withColumn("run", F.lit(run))})
     # A day's rows are those of the run that rebuilt it last; a day may have lost all of them.

@@ -142,7 +142,7 @@ def merge_loads(spark: SparkSession, raw: DataFrame, root: str, max_loads: int |
     loads = pending_loads(ledger, raw, max_loads)
     if loads:
         rows = raw.where(load_key(raw).isin(loads))
-        ledger.commit(ledger.next_batch(), {**ledger.upsert("state", rows, latest_versions), "loads": load_names(spark, loads)})
+        ledger.commit(ledger.next_batch(), {**ledger.upsert("state", rows, raw.schema, latest_versions), "loads": load_names(spark, loads)})
     return ledger.read_upserted("state", raw.schema, latest_versions)
 
 
@@ -162,5 +162,5 @@ def merge_load_by_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFr
         newest.withColumn("load", F.col("_load")).repartition("_load").write.partitionBy("_load").parquet(split)
         for load in loads:
             folder = f"{split}/_load={load}"  # its rows name their load, so it also records that the load is applied
-            ledger.commit(ledger.next_batch(), {**ledger.upsert_folder("state", folder, raw.schema, latest_versions), "loads": folder})
+            ledger.commit(ledger.next_batch(), {**ledger.upsert("state", folder, raw.schema, latest_versions), "loads": folder})
     return ledger.read_upserted("state", raw.schema, latest_versions)

@@ -82,7 +82,7 @@ def latest_state(spark: SparkSession, source: str, root: str, max_files: int = 1
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if ledger.committed(batch_id):
             return
-        ledger.commit(batch_id, ledger.upsert("state", batch, latest_versions))
+        ledger.commit(batch_id, ledger.upsert("state", batch, schema, latest_versions))
 
     _run(read_feed(spark, source, max_files).writeStream.foreachBatch(upsert), f"{root}/checkpoint",
          available_now, stop_after_batches)
@@ -115,7 +115,7 @@ def call_type_counts(spark: SparkSession, source: str, root: str, max_files: int
                    .unionByName(before.select("call_type", F.lit(-1).cast("bigint").alias("responses")))
                    .groupBy("call_type").agg(F.sum("responses").cast("bigint").alias("responses"))
                    .where(F.col("responses") != 0))
-        ledger.commit(batch_id, {**ledger.upsert("state", versions, latest_versions), "counts": updated})
+        ledger.commit(batch_id, {**ledger.upsert("state", versions, state_schema, latest_versions), "counts": updated})
 
     _run(read_feed(spark, source, max_files).writeStream.foreachBatch(update), f"{root}/checkpoint",
          available_now, stop_after_batches)

@@ -5,8 +5,9 @@ per output (batch id, output name, folder). The ledger rows are the commit: read
 only folders the ledger lists, so a batch that stops half-way leaves nothing visible, and
 a batch replayed after a restart finds its id in the ledger and is skipped.
 
-An upserted table is kept as parts: a commit adds a part with its own rows only, so it costs
-what the batch costs, and now and then the parts are folded into one.
+An upserted table is kept as parts on levels. A commit adds a part with its own rows to level 0,
+so it costs what the batch costs. A full level is folded into one part of the next, so a row is
+written again once a level, however many commits there are.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-#: Parts of an upserted table after which a commit folds them into one.
+#: Parts that a level of an upserted table holds before a commit folds them into one.
 FOLD_PARTS = 32
 
 
@@ -67,35 +68,38 @@ class BatchLedger:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _parts(self, name: str) -> list[str]:
-        parts: list[str] = []
+    def _parts(self, name: str) -> list[tuple[int, str]]:
+        """Level and folder of each part, oldest first; a part takes the place of all on lower levels."""
+        parts: list[tuple[int, str]] = []
         for _, output, folder in self._rows():
-            if output == f"{name}-whole":
-                parts = [folder]
-            elif output == f"{name}-part":
-                parts.append(folder)
+            if output.startswith(f"{name}-level"):
+                level = int(output.removeprefix(f"{name}-level"))
+                while parts and parts[-1][0] < level:
+                    parts.pop()
+                parts.append((level, folder))
         return parts
 
-    def read_upserted(self, name: str, schema: StructType, newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The upserted table ``name``: of all rows in its parts, those that ``newest`` keeps."""
-        parts = self._parts(name)
-        if not parts:
+    def read_upserted(self, name: str, schema: StructType, newest: Callable[[DataFrame], DataFrame], below: int | None = None) -> DataFrame:
+        """The upserted table ``name``, or its levels ``below`` one: of all rows in the parts, those that ``newest`` keeps."""
+        folders = [folder for level, folder in self._parts(name) if below is None or level < below]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).parquet(*parts)
-        return newest(rows) if len(parts) > 1 else rows
-
-    def upsert(self, name: str, rows: DataFrame, newest: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
-        """The output to commit so that the upserted table ``name`` takes in ``rows``."""
-        if len(self._parts(name)) < FOLD_PARTS:
-            return {f"{name}-part": newest(rows)}
-        stored = self.read_upserted(name, rows.schema, newest)
-        return {f"{name}-whole": newest(stored.unionByName(rows))}
-
-    def upsert_folder(self, name: str, folder: str, schema: StructType, newest: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame | str]:
-        """Like ``upsert``, for rows that ``folder`` holds already, each key once."""
-        if len(self._parts(name)) < FOLD_PARTS:
-            return {f"{name}-part": folder}
-        return self.upsert(name, self.spark.read.schema(schema).parquet(folder), newest)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        return newest(rows) if len(folders) > 1 else rows
+
+    def upsert(self, name: str, rows: DataFrame | str, schema: StructType,
+               newest: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame | str]:
+        """The output to commit so that the upserted table ``name`` takes in ``rows``.
+
+        Rows given as a path lie in that folder already, each key once.
+        """
+        level, levels = 0, [level for level, _ in self._parts(name)]
+        while levels.count(level) >= FOLD_PARTS:
+            level += 1
+        if level:
+            rows = self.spark.read.schema(schema).parquet(rows) if isinstance(rows, str) else rows
+            rows = self.read_upserted(name, schema, newest, below=level).unionByName(rows)
+        return {f"{name}-level{level}": rows if isinstance(rows, str) else newest(rows)}
 
     def commit(self, batch_id: int, outputs: dict[str, DataFrame | str]) -> None:
         """Write every output to a new folder, then record them; skip a committed batch.

@@ -230,7 +230,7 @@ def test_incremental_merge_equals_latest_versions_and_resumes(spark, small_dir,
         want = call_versions.latest_versions(by_load.where(F.col("load").isin(days[:done])).drop("load"))
         assert state.exceptAll(want).count() == 0 and want.exceptAll(state).count() == 0
     # The second commit wrote its own load's rows, not the state again.
-    parts = spark.read.parquet(f"{root}/_ledger").where("output = 'state-part' and batch_id = 1").first()["folder"]
+    parts = spark.read.parquet(f"{root}/_ledger").where("output = 'state-level0' and batch_id = 1").first()["folder"]
     assert spark.read.parquet(parts).count() == by_load.where(F.col("load") == days[1]).select("row_id").distinct().count()
     final, want = call_versions.merge_loads(spark, raw, root), call_versions.latest_versions(raw)
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
@@ -272,12 +272,12 @@ def test_upserted_table_folds_its_parts(spark, small_dir, tmp_path, monkeypatch)
     from tablewright.streaming import ledger as ledgers
     monkeypatch.setattr(ledgers, "FOLD_PARTS", 2)
     raw, root = load_table(spark, small_dir, "fire_calls"), str(tmp_path / "folded")
-    for loads in (100, 100, 100, None):
+    for loads in (*[40] * 8, None):
         final = call_versions.merge_loads(spark, raw, root, max_loads=loads)
     want = call_versions.latest_versions(raw)
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
     assert [r["output"] for r in spark.read.parquet(f"{root}/_ledger").where("output != 'loads'").orderBy("batch_id").collect()] == [
-        "state-part", "state-part", "state-whole", "state-part"]
+        f"state-level{level}" for level in (0, 0, 1, 0, 0, 1, 0, 0, 2)]
 
 
 def test_file_inventory_lists_data_files(spark, small_dir, tmp_path):
