@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.memory import tidied
+from tablewright.llm.memory import bound_batches, tidied
 
 #: A word is a run of digits, letters and anything outside ASCII; only A-Z is lower-cased.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -129,6 +129,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     A benchmark beyond ``block_words`` is split into several automata. A task then takes them
     one after another for each slab of documents, so its memory does not grow with the benchmark.
     """
+    bound_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     blocks = [context.broadcast(block) for block in _blocks(benchmark, block_words)]
 

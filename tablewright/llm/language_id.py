@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.memory import tidied
+from tablewright.llm.memory import bound_batches, tidied
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
@@ -66,6 +66,7 @@ def language_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str
                     grams, n = ngram_counts(" ".join(some))
                     yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
 
+    bound_batches(labelled.sparkSession)
     counts = (labelled.select("text", "lang").dropna().mapInPandas(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
@@ -84,6 +85,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], size: in
     are no profiles get ``und`` and 0. Equally near languages: the first in the alphabet.
     Columns of the input with one of the two names are replaced; all others are kept.
     """
+    bound_batches(docs.sparkSession)
     langs = sorted(profiles)
     known = np.unique(np.concatenate([np.zeros(0, np.int64), *profiles.values()]))
     places = np.full((len(known) + 1, len(langs)), -1, np.int32)

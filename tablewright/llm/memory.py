@@ -1,4 +1,4 @@
-"""Giving memory back between the batches of a task."""
+"""Small batches for tasks, and giving memory back between them."""
 
 from __future__ import annotations
 
@@ -7,9 +7,22 @@ from collections.abc import Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 Batch = TypeVar("Batch")
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python four megabytes at a time, unless the session names a size.
+
+    By default a batch is ten thousand rows, however long, and both the JVM and the worker
+    hold it, the worker as strings too.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
+
 
 def tidied(batches: Iterable[Batch]) -> Iterator[Batch]:
     """Pass batches on and return freed memory to the system after each.

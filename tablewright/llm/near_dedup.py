@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.caching import Remembered
 from tablewright.llm.grouping import by_group, group_runs
-from tablewright.llm.memory import tidied
+from tablewright.llm.memory import bound_batches, tidied
 from tablewright.operators.components import connected_components
 from tablewright.session import ensure_checkpoint_dir, run_dir
 
@@ -193,6 +193,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     is cut into blocks, and every pair of blocks is compared in a task of its own.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "near-duplicates")
+    bound_batches(spark)
     texts = docs.select("doc_id", _words().alias("words")).withColumn("text_id", _text_id(F.col("words")))
     texts.select("doc_id", "text_id", F.length("words").alias("chars")).write.parquet(f"{folder}/ids")
     (texts.where("text_id is not null").select("text_id", "words")

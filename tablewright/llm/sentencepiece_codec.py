@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.caching import Remembered
-from tablewright.llm.memory import tidied
+from tablewright.llm.memory import bound_batches, tidied
 
 SPACE = "▁"
 #: Characters after which a search looks for a common boundary.
@@ -66,7 +66,7 @@ class PieceCodec:
         self.endings.make_automaton()
         self.halves = Remembered(lambda piece: self._merged(piece, parts_left=2))
         self.follows = Remembered(self._follows)
-        self.known = Remembered(lambda word: tuple(self.search(word)))
+        self.known = Remembered(lambda word: tuple(self.search(word)), limit=100_000)
         if self.encode(_PROBE) != library.encode(_PROBE):
             raise ValueError("only byte-pair models that leave characters as they are can be read")
 
@@ -184,6 +184,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     that does not survive is U+2581, the model's own sign for a space: it comes back as a
     space. The model file is read once, here, and sent to the tasks.
     """
+    bound_batches(docs.sparkSession)
     with open(model_path, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 

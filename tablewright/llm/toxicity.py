@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.caching import Remembered
-from tablewright.llm.memory import tidied
+from tablewright.llm.memory import bound_batches, tidied
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Labelled documents that a fit uses at most, about, and lexicon voters.
