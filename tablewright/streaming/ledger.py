@@ -7,7 +7,8 @@ a batch replayed after a restart finds its id in the ledger and is skipped.
 
 An upserted table is kept as parts on levels. A commit adds a part with its own rows to level 0,
 so it costs what the batch costs. A full level is folded into one part of the next, so a row is
-written again once a level, however many commits there are.
+written again once a level, however many commits there are. A run of many commits can add
+its parts first and fold them once at its end.
 """
 
 from __future__ import annotations
@@ -87,19 +88,29 @@ class BatchLedger:
         rows = self.spark.read.schema(schema).parquet(*folders)
         return newest(rows) if len(folders) > 1 else rows
 
-    def upsert(self, name: str, rows: DataFrame | str, schema: StructType,
-               newest: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame | str]:
-        """The output to commit so that the upserted table ``name`` takes in ``rows``.
-
-        Rows given as a path lie in that folder already, each key once.
-        """
+    def _free_level(self, name: str) -> int:
+        """The lowest level with room for a part; those below are full."""
         level, levels = 0, [level for level, _ in self._parts(name)]
         while levels.count(level) >= FOLD_PARTS:
             level += 1
+        return level
+
+    def upsert(self, name: str, rows: DataFrame, schema: StructType,
+               newest: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
+        """The output to commit so that the upserted table ``name`` takes in ``rows``."""
+        level = self._free_level(name)
         if level:
-            rows = self.spark.read.schema(schema).parquet(rows) if isinstance(rows, str) else rows
             rows = self.read_upserted(name, schema, newest, below=level).unionByName(rows)
-        return {f"{name}-level{level}": rows if isinstance(rows, str) else newest(rows)}
+        return {f"{name}-level{level}": newest(rows)}
+
+    def add_part(self, name: str, folder: str) -> dict[str, str]:
+        """The output to commit so that ``name`` takes in the rows in ``folder``, each key once, without folding."""
+        return {f"{name}-level0": folder}
+
+    def fold(self, name: str, schema: StructType, newest: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
+        """The output to commit so that the full levels of ``name`` become one part; none if no level is full."""
+        level = self._free_level(name)
+        return {f"{name}-level{level}": self.read_upserted(name, schema, newest, below=level)} if level else {}
 
     def commit(self, batch_id: int, outputs: dict[str, DataFrame | str]) -> None:
         """Write every output to a new folder, then record them; skip a committed batch.

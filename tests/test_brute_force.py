@@ -267,6 +267,19 @@ def test_merge_job_commits_every_load_and_resumes_midway(spark, small_dir, tmp_p
     assert spark.read.parquet(f"{root}/_ledger").where("output = 'loads'").select("batch_id").distinct().count() == 40
 
 
+def test_merged_loads_are_folded_once_after_the_last(spark, small_dir, tmp_path, monkeypatch):
+    from tablewright.plans import call_versions
+    from tablewright.streaming import ledger as ledgers
+    monkeypatch.setattr(ledgers, "FOLD_PARTS", 3)
+    raw, root = load_table(spark, small_dir, "fire_calls"), str(tmp_path / "merge")
+    days = [r[0] for r in raw.select(call_versions.load_key(raw).alias("d")).distinct().orderBy("d").limit(9).collect()]
+    feed = raw.where(call_versions.load_key(raw).isin(days))
+    final, want = call_versions.merge_load_by_load(spark, feed, root), call_versions.latest_versions(feed)
+    assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
+    folds = spark.read.parquet(f"{root}/_ledger").where("output like 'state-level%' and output != 'state-level0'").collect()
+    assert [(f["batch_id"], f["output"]) for f in folds] == [(9, "state-level1")]
+
+
 def test_upserted_table_folds_its_parts(spark, small_dir, tmp_path, monkeypatch):
     from tablewright.plans import call_versions
     from tablewright.streaming import ledger as ledgers
