@@ -236,8 +236,9 @@ def export_lines_ingest(spark: SparkSession, source: str, root: str, max_files:
     def ingest(batch: DataFrame, batch_id: int) -> None:
         if ledger.committed(batch_id):
             return
-        good, bad = export_lines.parse_lines(batch)
-        ledger.commit(batch_id, {"good": good, "bad": bad})
+        judged = export_lines.judge_lines(batch).persist()  # for both outputs
+        ledger.commit(batch_id, {"good": export_lines.good_rows(judged), "bad": export_lines.rejected_lines(judged)})
+        judged.unpersist()
 
     _run(lines.writeStream.foreachBatch(ingest), f"{root}/checkpoint", available_now, stop_after_batches)
     good_schema = T.StructType([T.StructField("file_name", T.StringType()),

@@ -93,3 +93,17 @@ def test_export_ingest_equals_batch_parse(spark, small_dir, tmp_path):
     want_good, want_bad = export_lines.parse_lines(lines)
     assert _same(good, want_good.select(*good.columns))
     assert _same(bad, want_bad)
+
+
+def test_export_lines_are_judged_once_for_both_outputs(spark, small_dir, tmp_path, monkeypatch):
+    lines = load_table(spark, small_dir, "fire_call_lines").limit(20)
+    lines.select("line").coalesce(1).write.text(str(tmp_path / "exports"))
+    plans, commit = [], feed.BatchLedger.commit
+
+    def seen(self, batch_id, outputs):
+        plans.extend(out._jdf.queryExecution().executedPlan().toString() for out in outputs.values())
+        commit(self, batch_id, outputs)
+
+    monkeypatch.setattr(feed.BatchLedger, "commit", seen)
+    feed.export_lines_ingest(spark, str(tmp_path / "exports"), str(tmp_path / "ingest"))
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
