@@ -1,5 +1,7 @@
 """Physical plans: pruned scans, top-k instead of sorts, no per-row Python."""
 
+import re
+
 import pytest
 
 from tablewright import jobs
@@ -38,3 +40,8 @@ def test_latest_versions_aggregates_partially(spark, small_dir):
 def test_filters_reach_the_scan(spark, small_dir):
     plan = plan_of(jobs.zip_neighbourhoods(spark, small_dir))
     assert "PushedFilters: [In(zipcode_of_incident" in plan
+
+
+def test_profile_counts_few_columns_at_once(spark, small_dir):
+    scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan_of(jobs.calls_column_profile(spark, small_dir)))
+    assert scans and all(len(columns.split(",")) <= 4 for columns in scans)
