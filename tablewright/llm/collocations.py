@@ -3,10 +3,10 @@
 Every word starts a suffix of its text; the phrases of a corpus are the beginnings of its
 suffixes, and how often a phrase occurs is the number of leaves below it in their tree. The
 tree of a corpus fits nowhere, so it is partitioned vertically (after Mansour et al., "ERA:
-Efficient Serial and Parallel Suffix Tree Construction", VLDB 2011): words begin groups of
-suffixes, a beginning with more suffixes than a group may hold is extended by another word,
-and each group's subtree is built on its own. Suffixes are cut after five words, or earlier,
-before a pair of words that is too rare to be part of any phrase asked for.
+Efficient Serial and Parallel Suffix Tree Construction", VLDB 2011): a group takes the suffixes
+between two beginnings, which a sample places so that all groups are about as large, and each
+group's subtree is built on its own. Suffixes are cut after five words, or earlier, before a
+pair of words that is too rare to be part of any phrase asked for.
 
 A phrase is scored by its weakest cut: how much likelier its two parts meet than words
 drawn at random. All arithmetic is on whole numbers.
@@ -30,10 +30,8 @@ from tablewright.session import run_dir
 LONGEST = 5
 LEAST = 100
 TOP = 2000
-#: Suffixes below one word prefix before it is extended.
-GROUP_SUFFIXES = 1_000
-#: In a long corpus a prefix may have this part of all suffixes, so at most so many are extended.
-CROWDED_PREFIXES = 1_000
+#: Suffixes in a group, about.
+GROUP_SUFFIXES = 400_000
 #: Bits of the filter of frequent pairs: 16 MB, whatever the corpus. A full filter costs time, not results.
 FILTER_BITS = 1 << 27
 #: Bytes of text that are split into words at a time.
@@ -142,50 +140,25 @@ def truncated_suffixes(texts: DataFrame, least: int) -> DataFrame:
     return texts.mapInPandas(_by_language(count), SUFFIX)
 
 
-def group_prefixes(suffixes: DataFrame, group_suffixes: int) -> DataFrame:
-    """Add ``root``, the group of each suffix, and ``rooted``, how many words its prefix has.
-
-    A group takes whole prefixes. A prefix of more than ``group_suffixes`` suffixes is extended
-    by one word, again and again, so no group is crowded by one beginning.
-    """
-    spark, rows = suffixes.sparkSession, suffixes.count()
-    most = max(group_suffixes, rows // CROWDED_PREFIXES)
-    grouped = suffixes.withColumns({"root": F.xxhash64("lang", "w1"), "rooted": F.lit(1)})
-    inside = suffixes
-    for depth in range(1, LONGEST):
-        prefix = ["lang", *WORDS[:depth]]
-        # At most rows / most = CROWDED_PREFIXES of them, so the driver and every task can hold them.
-        crowded = inside.groupBy(*prefix).count().where(F.col("count") > most).drop("count").collect()
-        if not crowded:
-            break
-        crowded = F.broadcast(spark.createDataFrame(crowded, ", ".join(f"{c} string" for c in prefix)))
-        inside = inside.join(crowded, prefix, "left_semi")
-        deeper = F.col("_crowded").isNotNull()
-        grouped = grouped.join(crowded.withColumn("_crowded", F.lit(True)), prefix, "left").withColumns({
-            "root": F.when(deeper, F.xxhash64(*prefix, WORDS[depth])).otherwise(F.col("root")),
-            "rooted": F.when(deeper, depth + 1).otherwise(F.col("rooted"))}).drop("_crowded")
-    return grouped
-
-
 def phrase_counts(suffixes: DataFrame, least: int, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """``lang, phrase, words, a``: all phrases of one to five words that occur ``least`` times or more.
 
     A group's suffixes come in order, so its subtree is walked, not stored: each node's
-    leaves follow each other. A node above the group's own prefix, or one that the edge of a
-    batch cuts, is told in parts, which are added up at the end.
+    leaves follow each other. A node that the edge of a group or batch cuts is told in parts,
+    which are added up at the end. So a common beginning may be spread over many groups.
     """
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if not len(pdf):
                 continue
-            n, rooted = pdf["n"].to_numpy(), pdf["rooted"].to_numpy()
+            n = pdf["n"].to_numpy()
             path = [pdf[c].to_numpy(object) for c in ("lang", *WORDS)]
             begins = np.append(True, path[0][1:] != path[0][:-1])
             for depth in range(1, LONGEST + 1):
                 begins[1:] |= path[depth][1:] != path[depth][:-1]
                 node = np.flatnonzero(begins)
                 leaves = np.add.reduceat(n, node)
-                told = (leaves >= least) | (rooted[node] > depth)
+                told = leaves >= least
                 told[[0, -1]] = True
                 told &= path[depth][node] != ""
                 at = node[told]
@@ -193,7 +166,8 @@ def phrase_counts(suffixes: DataFrame, least: int, group_suffixes: int = GROUP_S
                     yield pd.DataFrame({"lang": path[0][at], "phrase": [" ".join(p) for p in zip(*(w[at] for w in path[1:depth + 1]))],
                                         "words": depth, "n": leaves[told]})
 
-    groups = group_prefixes(suffixes, group_suffixes).repartition("root").sortWithinPartitions("lang", *WORDS)
+    count = max(1, -(-suffixes.count() // group_suffixes))
+    groups = suffixes.repartitionByRange(count, "lang", *WORDS).sortWithinPartitions("lang", *WORDS)
     nodes = groups.mapInPandas(walk, "lang string, phrase string, words int, n long")
     return (nodes.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a")).where(F.col("a") >= least))
 

@@ -133,3 +133,10 @@ def test_collocations_match_counting(spark, monkeypatch, stretch, group):
     got = collocations.mine_collocations(docs, least=15, top=40, group_suffixes=group)
     assert sorted(map(tuple, got.collect())) == sorted(counted_collocations(rows, 15, 40))
     assert collocations.mine_collocations(docs.where("false")).count() == 0
+
+
+def test_phrases_of_a_common_beginning_are_counted_without_a_join(spark):
+    rows = [("en", "of", "the", w, "", "", 2) for w in "abcdefgh" * 10] + [("en", "of", "", "", "", "", 5)]
+    counts = collocations.phrase_counts(spark.createDataFrame(rows, collocations.SUFFIX), least=3, group_suffixes=7)
+    assert "Join" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.phrase: r.a for r in counts.collect()} == {"of": 165, "of the": 160, **{f"of the {w}": 20 for w in "abcdefgh"}}
