@@ -16,9 +16,11 @@ would not have merged differently with the piece before it.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from string import punctuation
 
 import ahocorasick
 import numpy as np
@@ -54,19 +56,25 @@ class PieceCodec:
         self.raw = [b"" if i in special else p.replace(SPACE, " ").encode() for i, p in enumerate(self.pieces)]
         for b, i in of_byte.items():
             self.raw[i] = bytes([b])
+        self.lengths = list(map(len, self.pieces))
         # No piece has a space after another character or a line break, so words are independent.
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids):
             self.words, self.gap = re.compile(r"(?s).+"), re.compile(r"(?!)")
         else:
             self.gap = re.compile(f"(?<=[^ {SPACE}]) ")
-            self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+            self.words = re.compile(f"[ {SPACE}]*[^ {SPACE}\n]+|[ {SPACE}]+|\n")
+            # If no piece has a mark behind a letter either, a word and the marks behind it are searched apart.
+            mark, letter = f"[{re.escape(punctuation)}]", "[A-Za-zÀ-ɏ]"
+            if not any(re.search(letter + mark, p) for p in self.ids):
+                other = f"[^ {SPACE}\n{mark[1:]}"
+                self.words = re.compile(f"[ {SPACE}]*{mark}*(?:{other}+|(?<!{letter}){mark})++|[ {SPACE}]*{mark}+|[ {SPACE}]+|\n")
         self.endings = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             self.endings.add_word(piece, (i, len(piece)))
         self.endings.make_automaton()
         self.halves = Remembered(lambda piece: self._merged(piece, parts_left=2))
         self.follows = Remembered(self._follows)
-        self.known = Remembered(lambda word: tuple(self.search(word)), limit=100_000)
+        self.known = Remembered(self._packed, limit=300_000)
         if self.encode(_PROBE) != library.encode(_PROBE):
             raise ValueError("only byte-pair models that leave characters as they are can be read")
 
@@ -86,7 +94,11 @@ class PieceCodec:
         return self.ids.get(char, ~ord(char))
 
     def _length(self, piece: int) -> int:
-        return len(self.pieces[piece]) if piece >= 0 else 1
+        return self.lengths[piece] if piece >= 0 else 1
+
+    def _packed(self, word: str) -> bytes:
+        """The ids of a word, as 32-bit numbers one after the other."""
+        return array("i", self.search(word.replace(" ", SPACE))).tobytes()
 
     def _follows(self, pair: int) -> bool:
         """Whether merging leaves two neighbouring pieces as they are.
@@ -114,42 +126,48 @@ class PieceCodec:
 
     def search(self, text: str) -> Iterator[int]:
         """The ids of a text whose spaces are marked, handed out as they become final."""
+        return chain.from_iterable(self._final_paths(text))
+
+    def _final_paths(self, text: str) -> Iterator[list[int]]:
         follows, longest, vocabulary = self.follows, self.longest, len(self.pieces)
         last = [None]  # last[k]: the id of the piece that ends at position done + k
         done = settled = 0
+        commit = COMMIT_EVERY
         for end, (piece, length) in self.endings.iter(text):  # at each position the longest piece comes first
             if end < settled:
                 continue
             while settled < end:  # characters that are no piece stand alone
                 last.append(self._alone(text[settled]))
                 settled += 1
-            here = end + 1 - done
-            before = last[here - length]
+            before = last[end + 1 - done - length]
             if before is not None and not follows[before * vocabulary + piece]:  # one number is a cheap key
                 continue
             last.append(piece)
             settled += 1
-            if here >= COMMIT_EVERY:
+            if settled >= commit:
+                here = settled - done
                 alive = set(range(here - longest + 1, here + 1))
                 while len(alive) > 1:  # step back from the furthest position until all meet
                     k = max(alive)
                     alive.remove(k)
                     alive.add(k - self._length(last[k]))
                 meet = alive.pop()
-                yield from self._path(last, meet)
+                yield self._path(last, meet)
                 last, done = last[meet:], done + meet
+                commit = done + COMMIT_EVERY
         last += map(self._alone, text[settled:])
-        yield from self._path(last, len(last) - 1)
+        yield self._path(last, len(last) - 1)
 
     def _path(self, last: list[int], end: int) -> list[int]:
-        path = []
+        path, lengths = [], self.lengths
         while end > 0:
             piece = last[end]
             if piece >= 0:
                 path.append(piece)
+                end -= lengths[piece]
             else:
                 path += [self.byte_ids[b] for b in reversed(chr(~piece).encode())]
-            end -= self._length(piece)
+                end -= 1
         return path[::-1]
 
     def stretches(self, text: str) -> Iterator[tuple[np.ndarray, bool]]:
@@ -158,9 +176,9 @@ class PieceCodec:
         while at < len(marked):
             gap = self.gap.search(marked, at + STRETCH)
             part = marked[at:gap.start() if gap else None]
-            words = self.words.findall(part.replace(" ", SPACE))
+            words = self.words.findall(part)
             # Words come again and again; only very long ones are not worth remembering.
-            ids = np.fromiter(chain.from_iterable([self.known[w] if len(w) < COMMIT_EVERY else self.search(w) for w in words]), np.int32)
+            ids = np.frombuffer(b"".join([self.known[w] if len(w) < COMMIT_EVERY else self._packed(w) for w in words]), np.int32)
             yield ids, b"".join(map(self.raw.__getitem__, ids.tolist())) == part.encode()
             at += len(part)
 

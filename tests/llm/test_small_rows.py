@@ -39,6 +39,14 @@ def test_pieces_equal_the_librarys_and_decode(spark):
     assert back[len(texts)].ids is None and not back[len(texts)].exact and back[len(texts) + 1].text == "a b"
 
 
+def test_a_word_is_searched_once_whatever_marks_follow_it():
+    codec = PieceCodec(open(tokenizer("piece_bpe_32k.model"), "rb").read())
+    before = set(codec.known)
+    codec.encode("unheardof, unheardof. unheardof; unheardof")
+    assert set(codec.known) - before == {" unheardof", ",", ".", ";"} - before
+    assert codec.decode(codec.encode("1." * 300_000)) == "1." * 300_000
+
+
 def test_signatures_estimate_weighted_jaccard():
     a = Counter({k: 1 + k % 7 for k in range(200)})
     b = Counter({k: 1 + k % 5 for k in range(60, 260)})
