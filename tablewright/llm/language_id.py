@@ -20,6 +20,8 @@ from tablewright.llm.memory import bound_batches, tidied
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
+#: Characters whose n-grams are counted at a time; each takes about 70 bytes meanwhile.
+SLICE = 100_000
 
 
 @functools.lru_cache(maxsize=1)
@@ -36,13 +38,20 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     Case is ignored; everything but letters is a boundary, which n-grams may start or end
     with but not hold in the middle. A text without letters has none.
     """
-    raw = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    c = _letters()[raw]
-    one, two, three = c, (c[:-1] << 21) | c[1:], (c[:-2] << 42) | (c[1:-1] << 21) | c[2:]
-    held = c != 0
-    # 2-grams are marked by a bit that no letter uses, so that boundary + letter is not that letter.
-    return np.unique(np.concatenate([one[held], two[held[:-1] | held[1:]] | (1 << 62), three[held[1:-1]]]),
-                     return_counts=True)
+    text, slices = f" {text.lower()} ", []
+    for at in range(0, len(text) - 1, SLICE):  # a slice has the n-grams that start in it, and so two characters more
+        c = _letters()[np.frombuffer(text[at:at + SLICE + 2].encode("utf-32-le", "surrogatepass"), np.uint32)]
+        one, two, three = c[:SLICE], ((c[:-1] << 21) | c[1:])[:SLICE], (c[:-2] << 42) | (c[1:-1] << 21) | c[2:]
+        held = c != 0
+        # 2-grams are marked by a bit that no letter uses, so that boundary + letter is not that letter.
+        slices.append(np.unique(np.concatenate([one[held[:SLICE]], two[(held[:-1] | held[1:])[:SLICE]] | (1 << 62),
+                                                three[held[1:-1]]]), return_counts=True))
+    if len(slices) == 1:
+        return slices[0]
+    grams, place = np.unique(np.concatenate([g for g, _ in slices]), return_inverse=True)
+    counts = np.zeros(len(grams), np.int64)
+    np.add.at(counts, place, np.concatenate([n for _, n in slices]))
+    return grams, counts
 
 
 def _ranked(text: str, size: int) -> np.ndarray:

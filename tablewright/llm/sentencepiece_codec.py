@@ -18,7 +18,6 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 from string import punctuation
 
@@ -30,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.caching import Remembered
-from tablewright.llm.memory import bound_batches, tidied
+from tablewright.llm.memory import bound_batches, kept_for_next_task, tidied
 
 SPACE = "▁"
 #: Characters after which a search looks for a common boundary.
@@ -189,7 +188,7 @@ class PieceCodec:
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-@lru_cache(maxsize=1)
+@kept_for_next_task
 def codec_of(model: bytes) -> PieceCodec:
     """The codec of a model file's content; a worker's later tasks find the words that earlier ones met."""
     return PieceCodec(model)
@@ -209,7 +208,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     @F.pandas_udf("ids array<int>, exact boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = codec_of(model.value)
-        for texts in tidied(batches):
+        for texts in tidied(batches, codec_of):
             rows, size = [], 0
             for k, text in enumerate(texts, 1):
                 ids, exact = zip((np.zeros(0, np.int32), True), *codec.stretches(text or ""))

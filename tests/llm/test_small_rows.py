@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,8 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from tablewright.llm import chat_format, decontamination, embedding_dedup, language_id, near_dedup, quality, sharding, toxicity, warc_archive
-from tablewright.llm.sentencepiece_codec import PieceCodec, decode_texts, encode_texts
+from tablewright.llm.memory import tidied
+from tablewright.llm.sentencepiece_codec import PieceCodec, codec_of, decode_texts, encode_texts
 
 
 def words(seed, n):
@@ -47,6 +49,27 @@ def test_a_word_is_searched_once_whatever_marks_follow_it():
     assert codec.decode(codec.encode("1." * 300_000)) == "1." * 300_000
 
 
+def test_letter_sequences_are_counted_in_little_memory():
+    text = " ".join(words(3, 200_000))
+    language_id.ngram_counts("warm")
+    tracemalloc.start()
+    grams, counts = language_id.ngram_counts(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * len(text)
+    held = "".join(c if c.isalpha() else " " for c in f" {text} ")
+    starts = [(n, k) for n in (1, 2, 3) for k in range(len(held) - n + 1)]
+    seen = Counter(held[k:k + n] for n, k in starts if held[k:k + n].strip() and (n < 3 or held[k + 1] != " "))
+    assert sorted(counts.tolist()) == sorted(seen.values()) and len(grams) == len(seen)
+
+
+def test_a_worker_forgets_what_other_tasks_kept():
+    model = open(tokenizer("piece_bpe_32k.model"), "rb").read()
+    codec = codec_of(model)
+    assert list(tidied([1, 2], codec_of)) == [1, 2] and codec_of(model) is codec
+    assert list(tidied([1, 2])) == [1, 2] and codec_of(model) is not codec
+
+
 def test_signatures_estimate_weighted_jaccard():
     a = Counter({k: 1 + k % 7 for k in range(200)})
     b = Counter({k: 1 + k % 5 for k in range(60, 260)})
